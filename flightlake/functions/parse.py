@@ -110,4 +110,5 @@ def minutes_to_hhmm(c) -> Column:
 def minutes_label(c) -> Column:
     """Minutes after midnight as an 'HH:MM' label; NULL gives '?'."""
     m = _col(c)
-    return F.coalesce(F.format_string("%02d:%02d", F.floor(m / 60).cast("int"), (m % 60).cast("int")), F.lit("?"))
+    label = F.format_string("%02d:%02d", F.floor(m / 60).cast("int"), (m % 60).cast("int"))
+    return F.when(m.isNull(), F.lit("?")).otherwise(label)

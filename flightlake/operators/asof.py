@@ -44,8 +44,8 @@ def observation_intervals(weather: DataFrame, lead_minutes: int = PREDICTION_LEA
     nxt = F.lead("observation_timestamp").over(w)
     with_next = best.withColumn("_next", nxt)
     base = F.timestamp_add("MINUTE", F.lit(-lead_minutes), F.col("observation_date").cast("timestamp_ntz"))
-    start_us = F.timestampdiff("MICROSECOND", base, F.col("observation_timestamp"))
-    end_us = F.timestampdiff("MICROSECOND", base, F.col("_next"))
+    start_us = F.timestamp_diff("MICROSECOND", base, F.col("observation_timestamp"))
+    end_us = F.timestamp_diff("MICROSECOND", base, F.col("_next"))
     first = F.greatest(F.floor(start_us / _HOUR_US), F.lit(0)).cast("int")
     last = F.when(F.col("_next").isNull(), F.lit(23)).otherwise(
         F.least(F.floor((end_us - 1) / _HOUR_US), F.lit(23))
