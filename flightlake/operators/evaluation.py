@@ -22,6 +22,20 @@ def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+_ALL = "_all_rows"
+
+
+def _grouped(pairs: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Pairs and group keys, with a constant key standing in for no keys."""
+    if keys:
+        return pairs, list(keys)
+    return pairs.withColumn(_ALL, F.lit(1)), [_ALL]
+
+
+def _ungrouped(df: DataFrame) -> DataFrame:
+    return df.drop(_ALL) if _ALL in df.columns else df
+
+
 def score_counts(pairs: DataFrame, keys: list[str], score: str = "delay_probability", label: str = "is_delayed", coarse: int = 1000) -> DataFrame:
     """Per group and distinct score: pos, neg, and pos_below/neg_below (counts
     of positives and negatives with a strictly lower score)."""
@@ -58,6 +72,7 @@ def score_counts(pairs: DataFrame, keys: list[str], score: str = "delay_probabil
 
 def roc_auc(pairs: DataFrame, keys: list[str], score: str = "delay_probability", label: str = "is_delayed") -> DataFrame:
     """Exact ROC AUC per group (ties count one half); NULL unless both classes occur."""
+    pairs, keys = _grouped(pairs, keys)
     counts = score_counts(pairs, keys, score, label)
     agg = counts.groupBy(*keys).agg(
         F.sum("pos").alias("positives"),
@@ -66,13 +81,14 @@ def roc_auc(pairs: DataFrame, keys: list[str], score: str = "delay_probability",
     )
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     auc = F.when(both, F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
-    return agg.select(*keys, "positives", "negatives", auc.alias("roc_auc"))
+    return _ungrouped(agg.select(*keys, "positives", "negatives", auc.alias("roc_auc")))
 
 
 def best_threshold(pairs: DataFrame, keys: list[str], score: str = "delay_probability", label: str = "is_delayed",
                    low: float = 0.01, high: float = 0.99, default: float = 0.5) -> DataFrame:
     """Per group, the candidate score with the best F1 (lowest score on ties),
     clipped to [low, high]; ``default`` and NULL F1 unless both classes occur."""
+    pairs, keys = _grouped(pairs, keys)
     counts = score_counts(pairs, keys, score, label)
     sums = counts.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     c = counts.alias("c")
@@ -90,11 +106,11 @@ def best_threshold(pairs: DataFrame, keys: list[str], score: str = "delay_probab
     )
     both = (F.col("_P") > 0) & (F.col("_N") > 0)
     clipped = F.least(F.greatest(F.col("_b.score"), F.lit(low)), F.lit(high))
-    return best.select(
+    return _ungrouped(best.select(
         *keys,
         F.when(both, clipped).otherwise(F.lit(default)).alias("threshold"),
         F.when(both, -F.col("_b._neg_f1")).alias("best_f1"),
-    )
+    ))
 
 
 def confusion(pairs: DataFrame, keys: list[str], threshold: Column, score: str = "delay_probability", label: str = "is_delayed") -> DataFrame:
