@@ -40,3 +40,7 @@ SELECT model_name, source, count(*) AS predictions,
   count(*) FILTER (WHERE predicted_at > dep - INTERVAL 120 MINUTE) AS after_cutoff,
   count(*) FILTER (WHERE predicted_at > dep) AS after_departure
 FROM d GROUP BY model_name, source"""
+
+PREDICTION_SUMMARY_BY_MODEL_SQL = """
+SELECT model_name, source, count(*) AS events, avg(predicted_delayed) AS predicted_delayed_share
+FROM prediction_log GROUP BY model_name, source"""
