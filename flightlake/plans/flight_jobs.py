@@ -368,3 +368,42 @@ def export_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'export')}/flights_csv"
     write_csv(export_frame(curated(spark, data_dir)), path)
     return read_csv(spark, path, EXPORT_SCHEMA)
+
+
+# --------------------------------------------------------------- maintenance
+REFRESH_CUTOFF = "2025-12-01"
+
+
+def incremental_history_update(spark: SparkSession, data_dir: str, dates_per_step: int = 31) -> DataFrame:
+    """Running totals per key, advanced date by date with persisted progress
+    (dates are processed in steps of ``dates_per_step``; results do not depend
+    on the step size)."""
+    from flightlake.plans.maintenance import advance_history
+
+    state = f"{new_run_dir(spark, 'history-state')}"
+    return advance_history(spark, curated(spark, data_dir), state, dates_per_step)
+
+
+def refresh_flight_months(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Ingest lines loaded before ``cutoff``, then refresh only the months the
+    later delivery touches; returns the whole table after the refresh."""
+    from flightlake.plans.maintenance import refresh_months
+
+    out = new_run_dir(spark, "refresh")
+    lake = f"{out}/curated"
+    raw = flight_records(spark, data_dir)
+    before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    from flightlake.plans.ingest import curated_from_raw
+    from flightlake.sources.lake import write_partitioned
+
+    write_partitioned(curated_from_raw(raw.filter(before)), lake, replace="all")
+    refresh_months(spark, raw, raw.filter(~before), lake, f"{out}/quarantine")
+    return read_table(spark, lake, CURATED_SCHEMA)
+
+
+def merge_flight_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every delivery in load order; a later delivery of a flight wins."""
+    from flightlake.plans.maintenance import merge_deliveries
+
+    out = new_run_dir(spark, "merge")
+    return merge_deliveries(spark, flight_records(spark, data_dir), f"{out}/curated", f"{out}/applied")

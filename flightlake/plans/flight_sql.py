@@ -177,3 +177,13 @@ SELECT strftime(flight_date, '%Y-%m-%d') AS flight_date, carrier, origin, destin
   CAST((sched_arr_minute // 60) * 100 + sched_arr_minute % 60 AS INTEGER) AS scheduled_arrival,
   sched_duration_minutes AS scheduled_duration_minutes, arrival_delay_minutes, cancelled, diverted, distance, flight_number
 FROM ({q.curated()}) AS c"""
+
+RUNNING_TOTALS_SQL = f"""
+SELECT key_type, key, flight_date,
+  CAST(sum(labelled) OVER w AS BIGINT) AS labelled, CAST(sum(delayed) OVER w AS BIGINT) AS delayed,
+  sum(delayed_minutes_sum) OVER w AS delayed_minutes_sum
+FROM ({DAILY_OUTCOMES_SQL}) AS d
+WINDOW w AS (PARTITION BY key_type, key ORDER BY flight_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+LATEST_DELIVERY_FLIGHTS_SQL = f"""
+SELECT {q.CURATED_COLUMNS_SQL}, load_id, loaded_at FROM ({q.curated(latest=True)}) AS c"""
