@@ -44,8 +44,8 @@ FROM counts c LEFT JOIN wins w USING (model_name, model_version)"""
 
 BEST_THRESHOLD_SQL = f"""
 WITH pairs AS ({PAIRS_SQL}),
- tot AS (SELECT model_name, model_version, count(*) AS n, count(*) FILTER (WHERE is_delayed = 1) AS P,
-           count(*) FILTER (WHERE is_delayed = 0) AS N FROM pairs GROUP BY 1, 2),
+ tot AS (SELECT model_name, model_version, count(*) AS n, count(*) FILTER (WHERE is_delayed = 1) AS pos_total,
+           count(*) FILTER (WHERE is_delayed = 0) AS neg_total FROM pairs GROUP BY 1, 2),
  cand AS (SELECT DISTINCT model_name, model_version, delay_probability AS t FROM pairs),
  f AS (SELECT c.model_name, c.model_version, c.t,
          2.0 * count(*) FILTER (WHERE p.delay_probability >= c.t AND p.is_delayed = 1)
@@ -55,8 +55,8 @@ WITH pairs AS ({PAIRS_SQL}),
        FROM cand c JOIN pairs p USING (model_name, model_version) GROUP BY 1, 2, 3),
  best AS (SELECT model_name, model_version, arg_min(t, (-f1, t)) AS t, max(f1) AS f1 FROM f GROUP BY 1, 2)
 SELECT tot.model_name, tot.model_version, tot.n,
-  CASE WHEN P > 0 AND N > 0 THEN least(greatest(best.t, 0.01), 0.99) ELSE 0.5 END AS threshold,
-  CASE WHEN P > 0 AND N > 0 THEN best.f1 END AS best_f1
+  CASE WHEN pos_total > 0 AND neg_total > 0 THEN least(greatest(best.t, 0.01), 0.99) ELSE 0.5 END AS threshold,
+  CASE WHEN pos_total > 0 AND neg_total > 0 THEN best.f1 END AS best_f1
 FROM tot LEFT JOIN best USING (model_name, model_version)"""
 
 REGRESSION_ERRORS_SQL = f"""
