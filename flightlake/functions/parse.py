@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing ASCII white space (spaces, tabs, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# ASCII white space trimmed from both ends of raw text: space, tab, line
+# feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
 # A plain decimal: optional sign, digits, optional point with digits.
 NUMBER_PATTERN = r"^[+-]?([0-9]+|[0-9]*\.[0-9]+)$"
 # Missing-value tokens of the arrival delay, compared in lower case.
@@ -30,7 +31,7 @@ def _col(c) -> Column:
 
 def strip_whitespace(c) -> Column:
     """Remove leading and trailing white space, keeping inner characters."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def trimmed_or_null(c) -> Column:

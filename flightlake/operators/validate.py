@@ -1,6 +1,8 @@
 """Line validation: typed values and the first failing reason of every raw line.
 
-The raw columns stay untouched next to a ``_line`` struct of typed values and a
+Raw fields are parsed once in a first projection and combined (duration,
+delay, reason) in a second, so no parser runs twice per line.  The raw columns
+stay untouched next to a ``_line`` struct of typed values and a
 ``quarantine_reason``, so one tagged plan feeds both the quarantine sink (raw
 text plus reason) and the curated table (typed values) without a second parse.
 """
@@ -38,26 +40,42 @@ def _text(sources: dict[str, str], name: str) -> Column:
     return F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")
 
 
-def typed_line_columns(sources: dict[str, str]) -> dict[str, Column]:
-    """Typed canonical values of a line, keyed by curated column name."""
-    dep = fx.hhmm_minutes(_text(sources, "scheduled_departure"))
-    arr = fx.hhmm_minutes(_text(sources, "scheduled_arrival"))
-    explicit = fx.parse_number(_text(sources, "scheduled_duration_minutes"))
+def parsed_line_columns(sources: dict[str, str]) -> dict[str, Column]:
+    """First stage: each raw field parsed once (codes, date, minutes, numbers, flags)."""
     delay_text = _text(sources, "arrival_delay_minutes")
     return {
         "flight_date": fx.flight_date(_text(sources, "flight_date")),
         "carrier": fx.normalize_code(_text(sources, "carrier")),
         "origin": fx.normalize_code(_text(sources, "origin")),
         "destination": fx.normalize_code(_text(sources, "destination")),
-        "sched_dep_minute": dep,
-        "sched_arr_minute": arr,
-        "sched_duration_minutes": fx.scheduled_duration(dep, arr, explicit),
-        "arrival_delay_minutes": F.when(fx.delay_outcome(delay_text) == "number", fx.parse_number(delay_text)),
+        "sched_dep_minute": fx.hhmm_minutes(_text(sources, "scheduled_departure")),
+        "sched_arr_minute": fx.hhmm_minutes(_text(sources, "scheduled_arrival")),
+        "_explicit": fx.parse_number(_text(sources, "scheduled_duration_minutes")),
+        "_delay": fx.parse_number(delay_text),
+        "_delay_outcome": fx.delay_outcome(delay_text),
         "cancelled": fx.flag(_text(sources, "cancelled")),
         "diverted": fx.flag(_text(sources, "diverted")),
         "distance": fx.nonnegative_number(_text(sources, "distance")),
         "flight_number": fx.trimmed_or_null(_text(sources, "flight_number")),
-        "_delay_outcome": fx.delay_outcome(delay_text),
+    }
+
+
+def typed_line_columns(parsed: Column) -> dict[str, Column]:
+    """Second stage: typed canonical values from the parsed fields."""
+    return {
+        "flight_date": parsed["flight_date"],
+        "carrier": parsed["carrier"],
+        "origin": parsed["origin"],
+        "destination": parsed["destination"],
+        "sched_dep_minute": parsed["sched_dep_minute"],
+        "sched_arr_minute": parsed["sched_arr_minute"],
+        "sched_duration_minutes": fx.scheduled_duration(parsed["sched_dep_minute"], parsed["sched_arr_minute"], parsed["_explicit"]),
+        "arrival_delay_minutes": F.when(parsed["_delay_outcome"] == "number", parsed["_delay"]),
+        "cancelled": parsed["cancelled"],
+        "diverted": parsed["diverted"],
+        "distance": parsed["distance"],
+        "flight_number": parsed["flight_number"],
+        "_delay_outcome": parsed["_delay_outcome"],
     }
 
 
@@ -86,9 +104,10 @@ def tag_lines(raw: DataFrame, require_target: bool = False) -> DataFrame:
     missing = [c for c in REQUIRED_COLUMNS if c not in sources]
     if missing:
         raise MissingColumnsError(f"flight source: missing required column(s): {', '.join(missing)}")
-    typed = typed_line_columns(sources)
-    line = F.struct(*[expr.alias(name) for name, expr in typed.items()])
-    tagged = raw.select("*", line.alias(LINE))
+    parsed = F.struct(*[expr.alias(name) for name, expr in parsed_line_columns(sources).items()])
+    stage = raw.select("*", parsed.alias("_parsed"))
+    line = F.struct(*[expr.alias(name) for name, expr in typed_line_columns(F.col("_parsed")).items()])
+    tagged = stage.select(*[F.col(f"`{c}`") for c in raw.columns], line.alias(LINE))
     return tagged.withColumn(REASON, reason_expression(F.col(LINE), require_target))
 
 

@@ -17,7 +17,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw on-time lines as delivered."""
-    return load(spark, data_dir, "flight_records")
+    return spread(load(spark, data_dir, "flight_records"))
 
 
 def tagged_records(spark: SparkSession, data_dir: str, require_target: bool = False) -> DataFrame:
@@ -32,4 +32,17 @@ def curated(spark: SparkSession, data_dir: str, require_target: bool = False, ca
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy cleaned weather table from the raw reports."""
-    return clean_weather(load(spark, data_dir, "weather_reports"))
+    return clean_weather(spread(load(spark, data_dir, "weather_reports")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing raw text is CPU-bound; a small source stored as one or two row
+    groups would otherwise be parsed by one task.  Large sources already
+    produce many splits and pass through untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
