@@ -1,10 +1,9 @@
 """Point-in-time delay history per carrier, route, origin and destination.
 
-Plan: one pass explodes each flight into its four grouping keys and
-pre-aggregates outcomes per (key, date) with map-side partial aggregation.
-Running sums then run over that small per-day table (a window partition holds
-one key's dates, never its flights, so a hub airport cannot skew it), and the
-history is joined back to flights on (key, date).  Only strictly earlier dates
+Plan: outcomes are pre-aggregated per grouping key and date with map-side
+partial aggregation.  Running sums then run over that small per-day table (a
+window partition holds one key's dates, never its flights, so a hub airport
+cannot skew it), and the history is joined back to flights on (key, date).  Only strictly earlier dates
 contribute, so later flights never change earlier values.
 """
 
@@ -18,30 +17,37 @@ from flightlake.schema import HISTORY_GROUPS
 KEY_TYPES = {"carrier": "carrier", "route": "route", "origin": "origin", "destination": "destination"}
 
 
-def _group_keys(name: str, keys: tuple[str, ...]) -> Column:
-    k1 = F.col(keys[0])
-    k2 = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")
-    return F.struct(F.lit(name).alias("key_type"), k1.alias("k1"), k2.alias("k2"))
-
-
-def exploded_keys(flights: DataFrame, extra: list[str]) -> DataFrame:
-    """One row per flight and grouping: key_type, k1, k2 plus ``extra`` columns."""
-    keys = F.explode(F.array(*[_group_keys(n, k) for n, k, _ in HISTORY_GROUPS])).alias("_g")
-    return flights.select(keys, *extra).select("_g.*", *extra)
-
-
-def daily_totals(flights: DataFrame) -> DataFrame:
-    """Per grouping key and flight_date: flights, labelled, delayed, and the
-    sum and count of arrival delay over delayed flights only."""
-    rows = exploded_keys(flights, ["flight_date", "is_delayed", "arrival_delay_minutes"])
+def _outcome_aggregates() -> list[Column]:
     delayed = F.col("is_delayed") == 1
-    return rows.groupBy("key_type", "k1", "k2", "flight_date").agg(
+    return [
         F.count(F.lit(1)).alias("flights"),
         F.count("is_delayed").alias("labelled"),
         F.count_if(delayed).alias("delayed"),
         F.coalesce(F.sum(F.when(delayed, F.col("arrival_delay_minutes"))), F.lit(0.0)).alias("delayed_minutes_sum"),
         F.count(F.when(delayed, F.col("arrival_delay_minutes"))).alias("delayed_minutes_count"),
-    )
+    ]
+
+
+def group_daily_totals(flights: DataFrame, name: str, keys: tuple[str, ...]) -> DataFrame:
+    """Per key of one grouping and flight_date: flights, labelled, delayed, and
+    the sum and count of arrival delay over delayed flights only.
+
+    A plain grouped aggregate with map-side partial aggregation; it reads only
+    the key, date and outcome columns.
+    """
+    k2 = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")
+    agg = flights.groupBy(F.col(keys[0]).alias("k1"), k2.alias("k2"), "flight_date").agg(*_outcome_aggregates())
+    return agg.select(F.lit(name).alias("key_type"), "k1", "k2", "flight_date", "flights", "labelled", "delayed",
+                      "delayed_minutes_sum", "delayed_minutes_count")
+
+
+def daily_totals(flights: DataFrame) -> DataFrame:
+    """Daily totals of all four groupings in one table."""
+    parts = [group_daily_totals(flights, n, k) for n, k, _ in HISTORY_GROUPS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def daily_outcomes(flights: DataFrame) -> DataFrame:
@@ -109,14 +115,18 @@ def history_asof(daily: DataFrame, probes: DataFrame) -> DataFrame:
     return out.filter(F.col("_kind") == 0).drop("_kind")
 
 
-def attach_history(flights: DataFrame, history: DataFrame, groups=HISTORY_GROUPS) -> DataFrame:
-    """Left-join per-key history to flights once per grouping.
+def attach_history(flights: DataFrame, history_by_group: dict, groups=HISTORY_GROUPS) -> DataFrame:
+    """Left-join each grouping's per-(key, date) history to flights.
 
-    A flight whose key or date is NULL gets 0 flights and NULL rates.
+    A flight whose key or date is NULL gets 0 flights and NULL rates.  The
+    history tables are small next to the flights (keys x dates), so AQE
+    broadcasts them when their measured size allows and shuffle-joins
+    otherwise; the join keys include the date, so a hub airport spreads over
+    all its dates.
     """
     out = flights
     for name, keys, prefix in groups:
-        h = history.filter(F.col("key_type") == name)
+        h = history_by_group[name]
         k2 = keys[1] if len(keys) > 1 else None
         sel = [F.col("k1").alias("_k1"), F.col("flight_date").alias("_d")]
         if k2:
@@ -137,18 +147,23 @@ def attach_history(flights: DataFrame, history: DataFrame, groups=HISTORY_GROUPS
 
 def history_features(flights: DataFrame, groups=HISTORY_GROUPS) -> DataFrame:
     """Flights with the hist_ columns of the given groupings."""
-    return attach_history(flights, earlier_history(daily_totals(flights)), groups)
+    history = {name: earlier_history(group_daily_totals(flights, name, keys)) for name, keys, _ in groups}
+    return attach_history(flights, history, groups)
 
 
-def probe_history(targets: DataFrame, outcome_flights: DataFrame) -> DataFrame:
+def probe_history(targets: DataFrame, outcome_flights: DataFrame, groups=HISTORY_GROUPS) -> DataFrame:
     """Targets (e.g. scoring requests) with history from outcome flights on
     strictly earlier dates; targets add no history themselves."""
-    daily = daily_totals(outcome_flights)
-    probes = exploded_keys(targets, ["flight_date"]).filter(
-        F.col("k1").isNotNull() & F.col("flight_date").isNotNull()
-        & (F.col("k2").isNotNull() | (F.col("key_type") != "route"))
-    ).distinct()
-    return attach_history(targets, history_asof(daily, probes))
+    history = {}
+    for name, keys, _ in groups:
+        daily = group_daily_totals(outcome_flights, name, keys)
+        k2 = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")
+        probes = targets.select(F.lit(name).alias("key_type"), F.col(keys[0]).alias("k1"), k2.alias("k2"), "flight_date")
+        probes = probes.filter(F.col("k1").isNotNull() & F.col("flight_date").isNotNull())
+        if len(keys) > 1:
+            probes = probes.filter(F.col("k2").isNotNull())
+        history[name] = history_asof(daily, probes.distinct())
+    return attach_history(targets, history, groups)
 
 
 def running_totals(daily: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators import evaluation as ev
-from flightlake.plans.tables import curated, load
+from flightlake.plans.tables import curated_table, load
 
 MODEL_KEYS = ["model_name", "model_version"]
 
@@ -39,7 +39,7 @@ def match_predictions(log: DataFrame, flights: DataFrame) -> DataFrame:
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged predictions paired with realised outcomes."""
-    return match_predictions(load(spark, data_dir, "prediction_log"), curated(spark, data_dir))
+    return match_predictions(load(spark, data_dir, "prediction_log"), curated_table(spark, data_dir))
 
 
 def match_predictions_to_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from flightlake.operators.history import daily_outcomes as daily_outcome_rows
 from flightlake.operators.history import history_features as add_history
 from flightlake.operators.validate import REASON, line_values, quarantined_lines
 from flightlake.plans.ingest import run_ingest
-from flightlake.plans.tables import curated, flight_records, load, tagged_records
+from flightlake.plans.tables import curated, curated_table, flight_records, load, tagged_records
 from flightlake.schema import CURATED_SCHEMA, HISTORY_GROUPS, IDENTITY
 from flightlake.session import new_run_dir
 from flightlake.sources.lake import read_csv, read_table, write_csv
@@ -173,14 +173,14 @@ def format_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- history
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time history of every curated flight for all four groupings."""
-    flights = curated(spark, data_dir)
+    flights = curated_table(spark, data_dir)
     hist = [p + s for _, _, p in HISTORY_GROUPS for s in ("flights", "delay_rate", "avg_delay")]
     return add_history(flights).select(*_identity(), *hist)
 
 
 def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time history of every curated flight's directed route."""
-    flights = curated(spark, data_dir)
+    flights = curated_table(spark, data_dir)
     route = [g for g in HISTORY_GROUPS if g[0] == "route"]
     return add_history(flights, route).select(
         *_identity(), "hist_route_flights", "hist_route_delay_rate", "hist_route_avg_delay"
@@ -189,7 +189,7 @@ def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grouping key and date: flights, labelled, delayed and delayed minutes."""
-    return daily_outcome_rows(curated(spark, data_dir))
+    return daily_outcome_rows(curated_table(spark, data_dir))
 
 
 # ------------------------------------------------------------------- reports
@@ -381,7 +381,7 @@ def incremental_history_update(spark: SparkSession, data_dir: str, dates_per_ste
     from flightlake.plans.maintenance import advance_history
 
     state = f"{new_run_dir(spark, 'history-state')}"
-    return advance_history(spark, curated(spark, data_dir), state, dates_per_step)
+    return advance_history(spark, curated_table(spark, data_dir), state, dates_per_step)
 
 
 def refresh_flight_months(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:

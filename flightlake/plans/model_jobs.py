@@ -18,7 +18,7 @@ from flightlake.operators.splits import chronological_split as split_by_dates
 from flightlake.operators.splits import split_summary as summarize_splits
 from flightlake.plans.features import feature_frame
 from flightlake.plans.scoring import prediction_log_rows, score_frame
-from flightlake.plans.tables import curated, load, weather
+from flightlake.plans.tables import curated, curated_table, load, weather
 from flightlake.plans.training import (
     CLASSIFIERS,
     Bundle,
@@ -52,7 +52,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split_rows(spark: SparkSession, data_dir: str):
     """Eligible flights with a split column, and the boundaries used."""
-    return split_by_dates(eligible_rows(curated(spark, data_dir)))
+    return split_by_dates(eligible_rows(curated_table(spark, data_dir)))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +63,18 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_training_rows(spark: SparkSession, data_dir: str, max_rows: int = 100000, seed: int = 42) -> DataFrame:
     """A repeatable seeded sample of exactly max_rows eligible flights, by date."""
-    rows = eligible_rows(curated(spark, data_dir)).select(*IDENTITY, "is_delayed")
+    rows = eligible_rows(curated_table(spark, data_dir)).select(*IDENTITY, "is_delayed")
     capped, before = cap_rows(rows, max_rows, seed)
     return capped.withColumn("rows_before", F.lit(before).cast("long"))
 
 
 def assemble_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 model inputs, in order, of every feature-table flight."""
-    return assemble_inputs(feature_frame(curated(spark, data_dir), weather(spark, data_dir)))
+    return assemble_inputs(feature_frame(curated_table(spark, data_dir), weather(spark, data_dir)))
 
 
 def _train_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = feature_frame(curated(spark, data_dir), weather(spark, data_dir))
+    features = feature_frame(curated_table(spark, data_dir), weather(spark, data_dir))
     split, _ = split_by_dates(eligible_rows(features))
     return assemble_inputs(split.filter(F.col("split") == "train"))
 

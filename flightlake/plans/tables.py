@@ -30,6 +30,23 @@ def curated(spark: SparkSession, data_dir: str, require_target: bool = False, ca
     return curated_from_raw(flight_records(spark, data_dir), require_target, carry=carry)
 
 
+def curated_table(spark: SparkSession, data_dir: str, require_target: bool = False) -> DataFrame:
+    """Curated flights written (partitioned by year/month) under a fresh run
+    folder and read back.
+
+    Jobs that read the flights several times (one aggregate per grouping, a
+    join probe, split boundaries) use this so the raw lines are parsed and
+    deduplicated once, and later stages scan narrow Parquet columns.
+    """
+    from flightlake.schema import CURATED_SCHEMA
+    from flightlake.session import new_run_dir
+    from flightlake.sources.lake import read_table, write_partitioned
+
+    path = f"{new_run_dir(spark, 'curated')}/curated"
+    write_partitioned(curated(spark, data_dir, require_target), path)
+    return read_table(spark, path, CURATED_SCHEMA)
+
+
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy cleaned weather table from the raw reports."""
     return clean_weather(spread(load(spark, data_dir, "weather_reports")))
