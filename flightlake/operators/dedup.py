@@ -27,13 +27,18 @@ def _nulls_last(cols: list[str]) -> list[Column]:
     return fields
 
 
-def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | None = None) -> DataFrame:
+def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | None = None,
+                   accepted: Column | None = None) -> DataFrame:
     """One line per identity: earliest (or latest) ``loaded_at``, then the
     smallest values column by column in output order, NULLs last, then the
     smallest ``load_id``.
 
     ``lines`` holds the identity, the typed values, ``loaded_at`` and
     ``load_id``.  ``carry`` names extra columns returned from the survivor.
+    ``accepted`` optionally marks the lines that may survive; the others are
+    ignored inside the aggregate rather than filtered out beforehand, so the
+    parse that decides acceptance is not pushed below the aggregate's input
+    and evaluated twice.
     """
     carry = carry or []
     micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
@@ -44,7 +49,11 @@ def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | No
         F.col("load_id").alias("_load"),
         *[F.col(c).alias(f"_c_{c}") for c in VALUE_COLUMNS + carry],
     )
+    if accepted is not None:
+        key = F.when(accepted, key)
     best = lines.groupBy(*IDENTITY).agg(F.min(key).alias("_s"))
+    if accepted is not None:
+        best = best.filter(F.col("_s").isNotNull())
     return best.select(*IDENTITY, *[F.col(f"_s._c_{c}").alias(c) for c in VALUE_COLUMNS + carry])
 
 
@@ -61,6 +70,8 @@ def label_flights(flights: DataFrame) -> DataFrame:
     return labelled.select(*CURATED_COLUMNS, *extra)
 
 
-def curated_flights(accepted: DataFrame, latest: bool = False, carry: list[str] | None = None) -> DataFrame:
-    """Deduplicated, labelled curated flights from accepted typed lines."""
-    return label_flights(pick_survivors(accepted, latest=latest, carry=carry))
+def curated_flights(lines: DataFrame, latest: bool = False, carry: list[str] | None = None,
+                    accepted: Column | None = None) -> DataFrame:
+    """Deduplicated, labelled curated flights from typed lines (all of them
+    accepted, or those marked by ``accepted``)."""
+    return label_flights(pick_survivors(lines, latest=latest, carry=carry, accepted=accepted))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.counts import COUNT_COLUMNS, ingest_counts
 from flightlake.operators.dedup import curated_flights
-from flightlake.operators.validate import accepted_lines, quarantined_lines, tag_lines
+from flightlake.operators.validate import REASON, line_values, quarantined_lines, tag_lines
 from flightlake.schema import CURATED_SCHEMA
 from flightlake.sources.lake import read_table, write_csv, write_partitioned
 from flightlake.sources.logs import AppendLog, error_summary, now
@@ -58,7 +58,8 @@ def with_delivery_columns(raw: DataFrame) -> DataFrame:
 def curated_from_raw(raw: DataFrame, require_target: bool = False, latest: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Lazy curated flights from raw lines (validate, keep accepted, dedup, label)."""
     tagged = tag_lines(with_delivery_columns(raw), require_target)
-    return curated_flights(accepted_lines(tagged, DELIVERY_COLUMNS), latest=latest, carry=carry)
+    return curated_flights(line_values(tagged, DELIVERY_COLUMNS), latest=latest, carry=carry,
+                           accepted=F.col(REASON).isNull())
 
 
 def check_balance(counts: dict) -> None:
@@ -87,7 +88,7 @@ def run_ingest(
     try:
         raw = read_raw(spark, source, source_format) if isinstance(source, str) else source
         tagged = tag_lines(with_delivery_columns(raw), require_target)
-        flights = curated_flights(accepted_lines(tagged, DELIVERY_COLUMNS))
+        flights = curated_flights(line_values(tagged, DELIVERY_COLUMNS), accepted=F.col(REASON).isNull())
         write_partitioned(flights, curated_path, replace="all")
         written = read_table(spark, curated_path, CURATED_SCHEMA)
         counts = ingest_counts(tagged, written).first().asDict()
