@@ -250,8 +250,8 @@ def train_delay_minutes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
-    """The 15 largest impurity importances of the trained random forest."""
-    run, _ = _run(spark, data_dir, ["random_forest"])
+    """The 15 largest impurity importances of the latest trained random forest."""
+    run, _ = published_models(spark, data_dir, ["random_forest"])
     bundle = load_bundle(spark, run["root"], run["version"], "random_forest")
     forest = bundle.model.stages[-1]
     encoder = bundle.model.stages[0]
@@ -276,9 +276,43 @@ def _encoded_names(encoder) -> list[str]:
 
 
 # ------------------------------------------------------------------- scoring
-def _published(spark: SparkSession, data_dir: str, names: list[str]):
-    run, out = _run(spark, data_dir, names, with_duration=True)
-    return run, out
+def model_home(spark: SparkSession) -> str:
+    """The folder holding published bundles and their run log for this work folder."""
+    from flightlake.session import work_dir
+
+    return f"{work_dir(spark)}/model_home"
+
+
+def latest_published(spark: SparkSession, data_dir: str, names: list[str]) -> dict | None:
+    """The newest completed training session that published every named model
+    for this dataset, from the model home's run log; None when there is none."""
+    from flightlake.schema import MODEL_RUNS_SCHEMA
+
+    home = model_home(spark)
+    runs = read_log(spark, f"{home}/model_runs", MODEL_RUNS_SCHEMA).filter(
+        (F.col("status") == "completed") & (F.col("dataset_source") == F.lit(data_dir)) & F.col("model_name").isin(names)
+    )
+    complete = runs.groupBy("model_version").agg(F.countDistinct("model_name").alias("n"), F.max("started_at").alias("t"))
+    best = complete.filter(F.col("n") == len(set(names))).orderBy(F.desc("t"), F.desc("model_version")).first()
+    if best is None:
+        return None
+    return {"version": best["model_version"], "root": f"{home}/models"}
+
+
+def published_models(spark: SparkSession, data_dir: str, names: list[str]) -> tuple[dict, str]:
+    """The latest completed bundles of ``names`` (plus the minutes model) for
+    this dataset; trains and publishes them into the model home when missing."""
+    home = model_home(spark)
+    found = latest_published(spark, data_dir, names)
+    if found is None:
+        log = model_runs_log(spark, f"{home}/model_runs")
+        run = train_models(spark, feature_table(spark, data_dir), home, names, run_log=log, with_duration=True,
+                           dataset_source=data_dir)
+        failed = [r for r in run["results"] if r["status"] != "completed"]
+        if failed:
+            raise RuntimeError(f"training failed: {failed}")
+        found = {"version": run["version"], "root": run["root"]}
+    return found, new_run_dir(spark, "score")
 
 
 def score_requests(spark: SparkSession, data_dir: str, run: dict, name: str = "random_forest") -> DataFrame:
@@ -291,7 +325,7 @@ def score_requests(spark: SparkSession, data_dir: str, run: dict, name: str = "r
 
 def score_flights_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every upcoming flight with the latest classifier and minutes model."""
-    run, out = _published(spark, data_dir, ["random_forest"])
+    run, out = published_models(spark, data_dir, ["random_forest"])
     scored = score_requests(spark, data_dir, run)
     path = f"{out}/scored"
     scored.write.mode("errorifexists").parquet(path)
@@ -300,7 +334,7 @@ def score_flights_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append batch scores to the prediction log; returns the appended rows."""
-    run, out = _published(spark, data_dir, ["random_forest"])
+    run, out = published_models(spark, data_dir, ["random_forest"])
     scored = score_requests(spark, data_dir, run)
     log = AppendLog(spark, f"{out}/prediction_log", PREDICTION_LOG_SCHEMA, existing=load(spark, data_dir, "prediction_log"),
                     id_column="prediction_id")
@@ -310,7 +344,8 @@ def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests with the trained forest before and after a save/load round trip."""
+    """Train the forest, then score requests with the in-memory bundle and with
+    the bundle saved and loaded back by run and name."""
     run, _ = _run(spark, data_dir, ["random_forest"])
     result = next(r for r in run["results"] if r["model_name"] == "random_forest")
     loaded = load_bundle(spark, run["root"], run["version"], "random_forest")

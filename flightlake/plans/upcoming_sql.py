@@ -69,3 +69,14 @@ SELECT h.request_id, hist_carrier_flights, hist_carrier_delay_rate, hist_carrier
   o.temperature_c AS weather_temperature_c, o.wind_speed_kmh AS weather_wind_speed_kmh,
   o.precipitation_mm AS weather_precipitation_mm, o.visibility_km AS weather_visibility_km
 FROM h ASOF LEFT JOIN o ON h.origin = o.airport AND h.flight_date = o.observation_date AND h.cutoff_ts >= o.observation_timestamp"""
+
+REQUEST_LEAD_TIME_SQL = f"""
+WITH r AS (SELECT p.*, u.received_at, CAST(p.flight_date AS TIMESTAMP) + to_minutes(p.sched_dep_minute) AS dep
+           FROM ({_PREPARED}) AS p JOIN upcoming_flights u USING (request_id))
+SELECT carrier, count(*) AS requests,
+  count(*) FILTER (WHERE flight_date IS NOT NULL AND sched_dep_minute IS NOT NULL AND carrier IS NOT NULL
+                   AND origin IS NOT NULL AND destination IS NOT NULL) AS scorable,
+  count(*) FILTER (WHERE received_at > dep - INTERVAL 120 MINUTE) AS after_cutoff,
+  count(*) FILTER (WHERE received_at > dep) AS after_departure,
+  avg(date_diff('second', received_at, dep) / 3600.0) AS avg_lead_hours
+FROM r GROUP BY carrier"""

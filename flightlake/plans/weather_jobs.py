@@ -69,3 +69,19 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_table(spark, flights_path, CURATED_SCHEMA)
     wx = ingest_weather_table(spark, load(spark, data_dir, "weather_reports"), f"{out}/weather")
     return write_feature_table(spark, flights, wx, f"{out}/features")
+
+
+def weather_delivery_lag(spark: SparkSession, data_dir: str, late_minutes: int = 60) -> DataFrame:
+    """Per provider: reports, reports with a parsed timestamp, the mean minutes
+    from observation to delivery, and reports delivered more than an hour late."""
+    from flightlake.operators.weather import parse_reports
+
+    typed = parse_reports(load(spark, data_dir, "weather_reports"))
+    lag = F.timestamp_diff("SECOND", F.col("observation_timestamp"), F.col("received_at")) / 60.0
+    late = F.timestamp_add("MINUTE", F.lit(late_minutes), F.col("observation_timestamp"))
+    return typed.groupBy("provider").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count("observation_timestamp").alias("timed_reports"),
+        F.avg(lag).alias("avg_lag_minutes"),
+        F.count_if(F.col("received_at") > late).alias("late_reports"),
+    )

@@ -43,3 +43,9 @@ WEATHER_COVERAGE_SQL = f"""
 SELECT origin, count(*) AS flights, count(weather_observation_ts) AS with_weather,
   count(weather_observation_ts) / count(*) AS share
 FROM ({_ASOF}) AS a GROUP BY origin"""
+
+DELIVERY_LAG_SQL = f"""
+SELECT provider, count(*) AS reports, count(observation_timestamp) AS timed_reports,
+  avg(date_diff('second', observation_timestamp, received_at) / 60.0) AS avg_lag_minutes,
+  count(*) FILTER (WHERE received_at > observation_timestamp + INTERVAL 60 MINUTE) AS late_reports
+FROM ({q.weather_typed()}) AS w GROUP BY provider"""

@@ -58,6 +58,8 @@ CASES = [
     (upcoming_jobs.derive_duration, upcoming_sql.REQUEST_DURATION_SQL),
     (upcoming_jobs.next_departures, upcoming_sql.NEXT_DEPARTURES_SQL),
     (upcoming_jobs.upcoming_flight_features, upcoming_sql.REQUEST_FEATURES_SQL),
+    (upcoming_jobs.request_lead_time_profile, upcoming_sql.REQUEST_LEAD_TIME_SQL),
+    (weather_jobs.weather_delivery_lag, weather_sql.DELIVERY_LAG_SQL),
     (log_jobs.latest_model_run, log_sql.LATEST_MODEL_RUN_SQL),
     (log_jobs.model_leaderboard, log_sql.MODEL_LEADERBOARD_SQL),
     (log_jobs.recent_etl_runs, log_sql.RECENT_ETL_RUNS_SQL),
