@@ -44,7 +44,9 @@ def score_counts(pairs: DataFrame, keys: list[str], score: str = "delay_probabil
         F.count_if(F.col(label) == 0).alias("neg"),
     )
     bucket = F.least(F.greatest(F.floor(F.col(score) * coarse), F.lit(0)), F.lit(coarse)).cast("int")
-    per_score = per_score.withColumn("_bucket", bucket)
+    # Both branches below start from this one exchange, which Spark then reuses
+    # instead of recomputing the scored pairs for each branch.
+    per_score = per_score.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
     per_bucket = per_score.groupBy(*keys, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
