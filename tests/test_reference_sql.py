@@ -11,6 +11,8 @@ from flightlake.plans import (
     flight_sql,
     log_jobs,
     log_sql,
+    model_jobs,
+    model_sql,
     upcoming_jobs,
     upcoming_sql,
     weather_jobs,
@@ -75,6 +77,16 @@ CASES = [
     (evaluation_jobs.evaluate_logged_predictions, evaluation_sql.LOGGED_DECISIONS_SQL),
     (evaluation_jobs.prediction_calibration, evaluation_sql.CALIBRATION_SQL),
     (evaluation_jobs.model_drift_by_month, evaluation_sql.DRIFT_BY_MONTH_SQL),
+    (weather_jobs.build_feature_table, model_sql.FEATURE_TABLE_SQL),
+    (model_jobs.eligible_training_rows, model_sql.ELIGIBLE_SQL),
+    (model_jobs.chronological_split, model_sql.SPLIT_SQL),
+    (model_jobs.split_summary, model_sql.SPLIT_SUMMARY_SQL),
+    (model_jobs.assemble_model_inputs, model_sql.MODEL_INPUTS_SQL),
+    (model_jobs.impute_categorical, model_sql.CATEGORICAL_FILL_SQL),
+    (model_jobs.impute_numeric, model_sql.NUMERIC_FILL_SQL),
+    (model_jobs.one_hot_encode, model_sql.ONE_HOT_SQL),
+    (model_jobs.fit_preprocessing_job, model_sql.PREPROCESSING_LAYOUT_SQL),
+    (model_jobs.scale_features, model_sql.SCALES_SQL),
 ]
 
 
