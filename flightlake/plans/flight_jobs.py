@@ -286,23 +286,33 @@ def load_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines with an ``_ok`` flag for accepted ones.
+
+    Aggregates below count only flagged lines instead of filtering first; a
+    filter on the reason would be pushed under the parse and evaluate it twice.
+    """
     lines = line_values(tagged_records(spark, data_dir), ["load_id", "loaded_at"])
-    return lines.filter(F.col(REASON).isNull()).drop(REASON)
+    return lines.withColumn("_ok", F.col(REASON).isNull()).drop(REASON)
 
 
 def flight_identity_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights carried by more than one accepted line, with lines, deliveries
     and distinct delays."""
-    acc = _accepted(spark, data_dir)
+    ok = F.col("_ok")
+    acc = _lines(spark, data_dir)
     per_load = acc.groupBy(*IDENTITY, "load_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last")
-    )
+        F.count_if(ok).alias("_lines"),
+        F.min(F.when(ok, F.col("loaded_at"))).alias("_first"),
+        F.max(F.when(ok, F.col("loaded_at"))).alias("_last"),
+    ).filter(F.col("_lines") > 0)
     per_flight = per_load.groupBy(*IDENTITY).agg(
         F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("loads"),
         F.min("_first").alias("first_loaded_at"), F.max("_last").alias("last_loaded_at"),
     ).filter(F.col("lines") > 1)
-    delays = acc.filter(F.col("arrival_delay_minutes").isNotNull()).groupBy(*IDENTITY, "arrival_delay_minutes").agg(F.lit(1).alias("_x"))
+    delays = acc.groupBy(*IDENTITY, "arrival_delay_minutes").agg(F.count_if(ok).alias("_n")).filter(
+        (F.col("_n") > 0) & F.col("arrival_delay_minutes").isNotNull()
+    )
     delays = delays.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("distinct_delays"))
     joined = per_flight.join(delays, [per_flight[c].eqNullSafe(delays[c]) for c in IDENTITY], "left")
     return joined.select(
@@ -314,12 +324,14 @@ def flight_identity_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights whose outcome (delay, cancellation, diversion) changed between deliveries."""
-    acc = _accepted(spark, data_dir)
+    ok = F.col("_ok")
+    acc = _lines(spark, data_dir)
     outcome = ["arrival_delay_minutes", "cancelled", "diverted"]
     per_version = acc.groupBy(*IDENTITY, *outcome).agg(
-        F.min(F.struct("loaded_at", "load_id")).alias("_first"),
-        F.max(F.struct("loaded_at", "load_id")).alias("_last"),
-    )
+        F.count_if(ok).alias("_n"),
+        F.min(F.when(ok, F.struct("loaded_at", "load_id"))).alias("_first"),
+        F.max(F.when(ok, F.struct("loaded_at", "load_id"))).alias("_last"),
+    ).filter(F.col("_n") > 0)
     per_flight = per_version.groupBy(*IDENTITY).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("_first").alias("_first"),
