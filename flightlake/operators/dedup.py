@@ -27,6 +27,35 @@ def _nulls_last(cols: list[str]) -> list[Column]:
     return fields
 
 
+def survivor_groups(lines: DataFrame, latest: bool = False, carry: list[str] | None = None,
+                    accepted: Column | None = None) -> DataFrame:
+    """Per identity: the survivor struct ``_s`` (NULL when no line of the
+    identity may survive), ``_lines`` (all lines) and ``_accepted`` (lines
+    that may survive).  See pick_survivors for the order."""
+    carry = carry or []
+    micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    first = (F.lit(0) - micros) if latest else micros
+    key = F.struct(
+        first.alias("_t"),
+        *_nulls_last(VALUE_COLUMNS),
+        F.col("load_id").alias("_load"),
+        *[F.col(c).alias(f"_c_{c}") for c in VALUE_COLUMNS + carry],
+    )
+    ok = accepted if accepted is not None else F.lit(True)
+    return lines.groupBy(*IDENTITY).agg(
+        F.min(F.when(ok, key)).alias("_s"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(ok).alias("_accepted"),
+    )
+
+
+def survivors_of(groups: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The surviving line of every identity that has one."""
+    carry = carry or []
+    best = groups.filter(F.col("_s").isNotNull())
+    return best.select(*IDENTITY, *[F.col(f"_s._c_{c}").alias(c) for c in VALUE_COLUMNS + carry])
+
+
 def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | None = None,
                    accepted: Column | None = None) -> DataFrame:
     """One line per identity: earliest (or latest) ``loaded_at``, then the
@@ -40,21 +69,7 @@ def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | No
     parse that decides acceptance is not pushed below the aggregate's input
     and evaluated twice.
     """
-    carry = carry or []
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    first = (F.lit(0) - micros) if latest else micros
-    key = F.struct(
-        first.alias("_t"),
-        *_nulls_last(VALUE_COLUMNS),
-        F.col("load_id").alias("_load"),
-        *[F.col(c).alias(f"_c_{c}") for c in VALUE_COLUMNS + carry],
-    )
-    if accepted is not None:
-        key = F.when(accepted, key)
-    best = lines.groupBy(*IDENTITY).agg(F.min(key).alias("_s"))
-    if accepted is not None:
-        best = best.filter(F.col("_s").isNotNull())
-    return best.select(*IDENTITY, *[F.col(f"_s._c_{c}").alias(c) for c in VALUE_COLUMNS + carry])
+    return survivors_of(survivor_groups(lines, latest, carry, accepted), carry)
 
 
 def label_flights(flights: DataFrame) -> DataFrame:
