@@ -125,7 +125,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_models(spark: SparkSession, features: DataFrame, out_dir: str, model_names: list[str] | None = None,
                  seed: int = 42, max_rows: int = 0, settings: ModelSettings | None = None,
                  run_log: AppendLog | None = None, dataset_source: str = "features",
-                 with_duration: bool = True) -> dict:
+                 with_duration: bool = True, keep_models: bool = False) -> dict:
     """The training entry point: fit preprocessing on train, each classifier
     (a failing one does not stop the others), optionally the minutes model;
     save every bundle under ``out_dir/models/<version>/<name>`` and log one
@@ -155,7 +155,7 @@ def train_models(spark: SparkSession, features: DataFrame, out_dir: str, model_n
             path = save_bundle(spark, root, version, name, trained.model,
                                {"threshold": trained.threshold, "metrics": trained.metrics, "lineage": lineage})
             results.append({"model_name": name, "status": "completed", "threshold": trained.threshold,
-                            "path": path, "model": trained.model, **trained.metrics})
+                            "path": path, "model": trained.model if keep_models else None, **trained.metrics})
             log({"started_at": started, "finished_at": now(), "status": "completed", "model_name": name,
                  "threshold": trained.threshold, "metrics_json": _json(trained.metrics), "artifact_path": path})
         except Exception as error:
@@ -170,7 +170,10 @@ def train_models(spark: SparkSession, features: DataFrame, out_dir: str, model_n
             duration["path"] = save_bundle(spark, root, version, DURATION_MODEL, duration["model"],
                                            {"threshold": None, "metrics": {k: duration[k] for k in ("mae", "rmse")},
                                             "lineage": lineage})
-        log({"started_at": started, "finished_at": now(), "status": "completed" if duration["model"] else duration["status"],
+            duration["trained"] = True
+            if not keep_models:
+                duration["model"] = None
+        log({"started_at": started, "finished_at": now(), "status": "completed" if duration.get("trained") else duration["status"],
              "model_name": DURATION_MODEL, "metrics_json": _json({k: duration[k] for k in ("mae", "rmse", "note")}),
              "artifact_path": duration.get("path")})
     counts = dict(data.counts)
@@ -185,10 +188,12 @@ def _json(d: dict) -> str:
     return json.dumps(d, default=str)
 
 
-def _run(spark: SparkSession, data_dir: str, names: list[str], with_duration: bool = False) -> tuple[dict, str]:
+def _run(spark: SparkSession, data_dir: str, names: list[str], with_duration: bool = False,
+         keep_models: bool = False) -> tuple[dict, str]:
     out = new_run_dir(spark, "train")
     log = model_runs_log(spark, f"{out}/model_runs", existing=load(spark, data_dir, "model_runs"))
-    run = train_models(spark, feature_table(spark, data_dir), out, names, run_log=log, with_duration=with_duration)
+    run = train_models(spark, feature_table(spark, data_dir), out, names, run_log=log, with_duration=with_duration,
+                       keep_models=keep_models)
     return run, out
 
 
@@ -346,7 +351,7 @@ def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest, then score requests with the in-memory bundle and with
     the bundle saved and loaded back by run and name."""
-    run, _ = _run(spark, data_dir, ["random_forest"])
+    run, _ = _run(spark, data_dir, ["random_forest"], keep_models=True)
     result = next(r for r in run["results"] if r["model_name"] == "random_forest")
     loaded = load_bundle(spark, run["root"], run["version"], "random_forest")
     prepared = prepare_inference(upcoming_flights(spark, data_dir), keep=["request_id"])

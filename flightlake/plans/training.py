@@ -43,14 +43,17 @@ class ModelSettings:
     """
 
     forest_trees: int = 300
-    forest_depth: int = 12
+    forest_depth: int = 10
     boosted_rounds: int = 400
     boosted_rate: float = 0.08
     boosted_depth: int = 6
     boosted_sampling: float = 0.9
     regressor_trees: int = 200
-    regressor_depth: int = 12
+    regressor_depth: int = 8
     max_bins: int = 32
+    # Split statistics a tree task may hold at once; every concurrent task on
+    # an executor reserves this much, so it must fit executor memory / cores.
+    max_memory_mb: int = 64
 
 
 @dataclass
@@ -121,12 +124,13 @@ def estimator(name: str, settings: ModelSettings, seed: int, n_train: int):
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                       numTrees=settings.forest_trees, maxDepth=settings.forest_depth,
                                       minInstancesPerNode=2, featureSubsetStrategy="sqrt", maxBins=settings.max_bins,
-                                      seed=seed)
+                                      maxMemoryInMB=settings.max_memory_mb, seed=seed)
     if name == "gradient_boosted":
         return GBTClassifier(featuresCol="features", labelCol="label", lossType="logistic",
                              maxIter=settings.boosted_rounds, stepSize=settings.boosted_rate,
                              maxDepth=settings.boosted_depth, subsamplingRate=settings.boosted_sampling,
-                             featureSubsetStrategy=str(settings.boosted_sampling), maxBins=settings.max_bins, seed=seed)
+                             featureSubsetStrategy=str(settings.boosted_sampling), maxBins=settings.max_bins,
+                             maxMemoryInMB=settings.max_memory_mb, seed=seed)
     raise ValueError(f"unknown classifier: {name}")
 
 
@@ -181,7 +185,8 @@ def fit_duration_model(data: TrainingData, settings: ModelSettings | None = None
         return result
     reg = RandomForestRegressor(featuresCol="features", labelCol="arrival_delay_minutes",
                                 numTrees=settings.regressor_trees, maxDepth=settings.regressor_depth,
-                                minInstancesPerNode=2, featureSubsetStrategy="all", maxBins=settings.max_bins, seed=seed)
+                                minInstancesPerNode=2, featureSubsetStrategy="all", maxBins=settings.max_bins,
+                                maxMemoryInMB=settings.max_memory_mb, seed=seed)
     fitted = reg.fit(delayed.filter(F.col("split") == "train"))
     test = fitted.transform(delayed.filter(F.col("split") == "test"))
     err = ev.regression_errors(test, [], "prediction", "arrival_delay_minutes").first()

@@ -22,7 +22,7 @@ def trained(spark, small_dir, tmp_path_factory):
     log = model_runs_log(spark, f"{out}/model_runs")
     features = feature_table(spark, small_dir)
     run = train_models(spark, features, out, ["baseline", "random_forest", "gradient_boosted", "no_such_model"],
-                       settings=SMALL, run_log=log)
+                       settings=SMALL, run_log=log, keep_models=True)
     return run, log
 
 
