@@ -24,6 +24,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from flightlake.llm.common import fold, limit_batches, pieces, text_bytes, written
 
@@ -83,7 +84,7 @@ def count_grams(rows: DataFrame) -> DataFrame:
     return rows.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def frequent_arcs(grams: DataFrame) -> pd.DataFrame:
+def frequent_arcs(grams: DataFrame) -> pa.Table:
     """``size``, ``gram`` and ``weight`` of the arcs of all states that hold the least share of characters.
 
     At full size an arc weighs as often as it was seen.  Below, it weighs as
@@ -98,7 +99,7 @@ def frequent_arcs(grams: DataFrame) -> pd.DataFrame:
     longer = parts.where("size > 1").select((F.col("size") - 1).alias("size"), F.col("gram").bitwiseAND(low(F.col("size") - 1)).alias("gram"), F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("weight"))
     arcs = own.union(longer).groupBy("size", "gram").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
     states = arcs.groupBy("size", F.shiftright("gram", 8).alias("state")).agg(F.sum("n").alias("held"), F.collect_list(F.struct("gram", "weight")).alias("arcs"))  # at most 256 arcs
-    return states.where((F.col("held") >= LEAST_SHARE * total) | (F.col("size") == 1)).select("size", F.explode("arcs").alias("a")).select("size", "a.gram", "a.weight").toPandas()
+    return states.where((F.col("held") >= LEAST_SHARE * total) | (F.col("size") == 1)).select("size", F.explode("arcs").alias("a")).select("size", "a.gram", "a.weight").toArrow()
 
 
 class Automaton:
@@ -167,13 +168,15 @@ def automaton(model: tuple[bytes, bytes, bytes]) -> Automaton:
     return Automaton(np.frombuffer(model[0], np.int8), np.frombuffer(model[1], np.int64), np.frombuffer(model[2], np.int64))
 
 
-def blocks(rows: DataFrame, arcs: pd.DataFrame) -> DataFrame:
+def blocks(rows: DataFrame, arcs: pa.Table) -> DataFrame:
     """Documents with their scores, and the distinct words of each block with where they stand.
 
-    Rows with a ``word`` hold its count among training texts of the block and
-    its postings; the others hold a document's id, place in the block and score.
+    Rows with a ``word`` (a hash) hold its count ``n`` among the block's training
+    texts.  Rows with a ``place`` hold a document: its id, score and tokens.  One
+    more row for each block has ``postings`` of all its words in the order of their
+    hashes, and ``uses``, how many postings each word has.
     """
-    packed = (arcs["size"].to_numpy(np.int8).tobytes(), arcs["gram"].to_numpy(np.int64).tobytes(), arcs["weight"].to_numpy(np.int64).tobytes())
+    packed = tuple(arcs[name].to_numpy().astype(kind).tobytes() for name, kind in (("size", np.int8), ("gram", np.int64), ("weight", np.int64)))
     model = rows.sparkSession.sparkContext.broadcast(packed)
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -190,38 +193,38 @@ def blocks(rows: DataFrame, arcs: pd.DataFrame) -> DataFrame:
                     for x in w:
                         if x not in number:
                             number[x] = len(number)
-                ids = np.fromiter((number[x] for w in words for x in (*w, b"")), np.int64, int(size.sum()))
+                hashes, rank = np.unique(np.array([xxhash.xxh64_intdigest(x) for x in number], np.uint64).view(np.int64), return_inverse=True)
+                ids = rank[np.fromiter((number[x] for w in words for x in (*w, b"")), np.int64, int(size.sum()))]
                 pairs, times = np.unique(ids << 16 | np.repeat(np.arange(count), size), return_counts=True)
                 postings = np.empty(len(pairs), POSTING)
                 postings["doc"], postings["times"] = pairs & 65535, times
                 starts = np.flatnonzero(np.diff(pairs >> 16, prepend=-1))
                 learns = ~np.asarray(piece.column("held_out").to_numpy(zero_copy_only=False), bool)
                 trained = np.add.reduceat(times * learns[pairs & 65535], starts)
-                offsets = np.append(starts, len(pairs)).astype(np.int32) * POSTING.itemsize
-                found = pa.Array.from_buffers(pa.binary(), len(number), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(postings.tobytes())])
-                hashes = np.array([xxhash.xxh64_intdigest(x) for x in number], np.uint64).view(np.int64)
-                n, m = len(number), count
-                none = lambda k, t: pa.nulls(k, t)
-                columns = {
-                    "block": (np.full(n, block), np.full(m, block)), "word": (pa.array(hashes), none(m, pa.int64())), "n": (pa.array(trained), pa.array(size)),
-                    "postings": (found, none(m, pa.binary())), "place": (none(n, pa.int32()), pa.array(np.arange(m, dtype=np.int32))), "score": (none(n, pa.float64()), pa.array(score)),
-                    "held_out": (none(n, pa.bool_()), piece.column("held_out")), "id": (none(n, piece.column("id").type), piece.column("id")),
-                }
-                for side in (0, 1):
-                    yield pa.RecordBatch.from_arrays([pa.array(c[side]) if isinstance(c[side], np.ndarray) else c[side] for c in columns.values()], names=list(columns))
+                uses = np.diff(np.append(starts, len(pairs))).astype("<u4")
+                for held in (
+                    {"word": pa.array(hashes), "n": pa.array(trained)},
+                    {"n": pa.array(size), "place": pa.array(np.arange(count, dtype=np.int32)), "score": pa.array(score), "held_out": piece.column("held_out"), "id": piece.column("id")},
+                    {"postings": pa.array([postings.tobytes()], pa.binary()), "uses": pa.array([uses.tobytes()], pa.binary())},
+                ):
+                    length = len(next(iter(held.values())))
+                    held["block"] = pa.array(np.full(length, block))
+                    yield pa.RecordBatch.from_arrays([held.get(f.name, pa.nulls(length, f.type)) for f in layout], schema=layout)
                 block += 1
 
-    return rows.mapInArrow(run, f"block long, word long, n long, postings binary, place int, score double, held_out boolean, id {kind}")
+    layout = pa.schema([("block", pa.int64()), ("word", pa.int64()), ("n", pa.int64()), ("postings", pa.binary()), ("uses", pa.binary()), ("place", pa.int32()), ("score", pa.float64()), ("held_out", pa.bool_()), ("id", to_arrow_type(rows.schema["id"].dataType))])
+    return rows.mapInArrow(run, f"block long, word long, n long, postings binary, uses binary, place int, score double, held_out boolean, id {kind}")
 
 
-def _gather(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
+def _gather(key: tuple, words: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
     """Known tokens and the summed log10(count + 0.5) of each document of a block; place -1 has the words first seen here."""
-    postings = np.frombuffer(b"".join(held["postings"]), POSTING)
-    corpus = np.repeat(held["corpus"].to_numpy(), held["postings"].map(len).to_numpy() // POSTING.itemsize)
+    words = words.sort_values("word")
+    postings = np.frombuffer(held["postings"].iloc[0], POSTING)
+    corpus = np.repeat(words["corpus"].to_numpy(), np.frombuffer(held["uses"].iloc[0], "<u4"))
     size = int(postings["doc"].max()) + 1
     known = np.bincount(postings["doc"], postings["times"] * (corpus > 0), size).astype(np.int64)
     logs = np.bincount(postings["doc"], postings["times"] * np.log10(corpus + 0.5), size)
-    new = int((held["is_first"] & (held["corpus"] > 0)).sum())
+    new = int((words["is_first"] & (words["corpus"] > 0)).sum())
     return pd.DataFrame({"block": key[0], "place": np.arange(-1, size, dtype=np.int32), "known": [new, *known], "logs": [0.0, *logs]})
 
 
@@ -239,9 +242,10 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, id_column: s
     arcs = frequent_arcs(written(count_grams(rows.where(~F.col("held_out"))), "grams"))
     found = written(blocks(rows, arcs), "blocks")
     of_word = Window.partitionBy("word")
-    words = found.where("word is not null").select("block", "postings", F.sum("n").over(of_word).alias("corpus"), (F.min("block").over(of_word) == F.col("block")).alias("is_first"))
-    sums = written(words.groupBy("block").applyInPandas(_gather, "block long, place int, known long, logs double"), "word-sums")
-    texts = found.where("word is null")
+    words = found.where("word is not null").select("block", "word", F.sum("n").over(of_word).alias("corpus"), (F.min("block").over(of_word) == F.col("block")).alias("is_first"))
+    postings = found.where("postings is not null").select("block", "postings", "uses")
+    sums = written(words.groupBy("block").cogroup(postings.groupBy("block")).applyInPandas(_gather, "block long, place int, known long, logs double"), "word-sums")
+    texts = found.where("place is not null")
     train = texts.where(~F.col("held_out")).agg(F.sum("n")).first()[0] or 0
     distinct = sums.where("place = -1").agg(F.sum("known")).first()[0] or 0
     below = float(np.log10(train + 0.5 * (distinct + 1)))
