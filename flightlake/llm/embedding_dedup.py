@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.common import limit_batches, written
 from flightlake.llm.components import components, stars
-from flightlake.llm.small_world import Graph, audited, build
+from flightlake.llm.small_world import NEIGHBOURS, Graph, audited, build
 
 #: Vectors in a shard, about.
 SHARD = 8000
@@ -50,7 +50,7 @@ def _links(cosine: float, recall: float):
                 other_ids, other_copies, other = _unpack(row, "2")
                 flat, layers, at = np.frombuffer(row["graph"], np.int32), [], 0
                 for level in range(row["layers"]):
-                    width = (len(flat) // len(ids)) // (row["layers"] + 1) * (1 if level else 2)
+                    width = NEIGHBOURS if level else len(flat) // len(ids) - NEIGHBOURS * (row["layers"] - 1)
                     layers.append(flat[at : at + width * len(ids)].reshape(len(ids), width))
                     at += width * len(ids)
                 graph = Graph(exact.astype(np.float32), layers, row["entry"])

@@ -129,9 +129,24 @@ def build(vectors: np.ndarray, seed: int = 5) -> Graph:
             at += len(new)
         above = [layer, *above]
         layers = above
+    layers[0] = with_way_in(layers[0])
     return Graph(vectors, layers, entry)
 
 
+def with_way_in(layer: np.ndarray, room: int = 4) -> np.ndarray:
+    """``layer`` with ``room`` more columns, in which nodes that nobody links to are linked from a neighbour."""
+    extra = np.full((len(layer), room), -1)
+    lonely = np.flatnonzero(np.bincount(layer[layer >= 0], minlength=len(layer)) == 0)
+    used = np.zeros(len(layer), int)
+    for node in lonely.tolist():
+        near = layer[node][layer[node] >= 0]
+        free = near[used[near] < room]
+        if len(free):
+            extra[free[-1], used[free[-1]]] = node  # the last are nearest, the first point in all directions
+            used[free[-1]] += 1
+    return np.concatenate([layer, extra], 1)
+
+
 def descend(graph: Graph, queries: np.ndarray) -> np.ndarray:
     """The node from which each query enters the lowest layer."""
     starts = np.full((len(queries), 1), graph.entry)
