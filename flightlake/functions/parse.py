@@ -75,24 +75,16 @@ def delay_outcome(c) -> Column:
 
 
 def hhmm_minutes(c) -> Column:
-    """HHMM schedule text to minutes after midnight.
+    """Clock text such as ``830``, ``08:30`` or ``830.0`` to minutes after midnight.
 
-    Trim, drop one trailing '.' followed only by zeros, remove colons; the rest
-    must be 1-4 digits, left-padded to four. '2400' is minute 0 of the same
-    date; an hour above 23 or a minute above 59 gives NULL.
+    The text holds one to four digits, read as a number of hours and minutes;
+    colons among them and a fraction of zeros don't count.  2400 is midnight,
+    minute 0 of the same date.  Any other text, hour or minute gives NULL.
     """
-    t = strip_whitespace(c)
-    t = F.regexp_replace(t, r"\.0*$", "")
-    t = F.regexp_replace(t, ":", "")
-    padded = F.lpad(t, 4, "0")
-    hours = F.substring(padded, 1, 2).try_cast("int")
-    minutes = F.substring(padded, 3, 2).try_cast("int")
-    valid = t.rlike(r"^[0-9]{1,4}$")
-    return (
-        F.when(valid & (padded == "2400"), F.lit(0))
-        .when(valid & (hours <= 23) & (minutes <= 59), hours * 60 + minutes)
-        .cast("int")
-    )
+    text = strip_whitespace(c)
+    clock = F.when(text.rlike(r"^:*([0-9]:*){1,4}(\.0*)?$"), F.regexp_replace(text, r"\.0*$|:", "").cast("int"))
+    hour, minute = F.floor(clock / 100), clock % 100
+    return F.when((clock < 2400) & (minute < 60), hour * 60 + minute).when(clock == 2400, 0).cast("int")
 
 
 def flight_date(c) -> Column:

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import functions as fx
-from flightlake.schema import CATEGORICAL_FEATURES, FORBIDDEN_INPUTS, MODEL_INPUTS, NUMERIC_FEATURES
+from flightlake.schema import CATEGORICAL_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
 
 
 class ForbiddenInputError(ValueError):
-    """A post-flight outcome column was requested as a model input."""
+    """A column outside the model inputs was requested as one."""
 
 
 def assemble_inputs(df: DataFrame, inputs: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -33,12 +33,13 @@ def assemble_inputs(df: DataFrame, inputs: list[str] | None = None, keep: list[s
 
     Calendar inputs and the route are derived; an input absent from ``df``
     becomes NULL; numbers are doubles.  ``keep`` columns (ids, label) are
-    placed first (an input named in ``keep`` appears once).  Requesting an outcome column raises ForbiddenInputError.
+    placed first (an input named in ``keep`` appears once).  Any name outside the
+    model inputs raises ForbiddenInputError, so no outcome gets in under another name.
     """
     inputs = list(inputs or MODEL_INPUTS)
-    bad = [c for c in inputs if c.lower() in FORBIDDEN_INPUTS]
+    bad = [c for c in inputs if c not in MODEL_INPUTS]
     if bad:
-        raise ForbiddenInputError(f"post-flight columns cannot be model inputs: {', '.join(bad)}")
+        raise ForbiddenInputError(f"not known before departure, so no model input: {', '.join(bad)}")
     have = set(df.columns)
 
     def col(name: str):

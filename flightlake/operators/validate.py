@@ -24,7 +24,7 @@ from flightlake.schema import (
     REASON_ORIGIN,
     REQUIRED_COLUMNS,
 )
-from flightlake.sources.raw import MissingColumnsError, header_mapping
+from flightlake.sources.raw import check_source, header_mapping
 
 LINE = "_line"
 REASON = "quarantine_reason"
@@ -101,9 +101,7 @@ def tag_lines(raw: DataFrame, require_target: bool = False) -> DataFrame:
     Fails, naming them, when required columns are missing.
     """
     sources = canonical_sources(raw.columns)
-    missing = [c for c in REQUIRED_COLUMNS if c not in sources]
-    if missing:
-        raise MissingColumnsError(f"flight source: missing required column(s): {', '.join(missing)}")
+    check_source("flight", sources, REQUIRED_COLUMNS)
     parsed = F.struct(*[expr.alias(name) for name, expr in parsed_line_columns(sources).items()])
     stage = raw.select("*", parsed.alias("_parsed"))
     line = F.struct(*[expr.alias(name) for name, expr in typed_line_columns(F.col("_parsed")).items()])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake import functions as fx
 from flightlake.schema import WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_SCHEMA
-from flightlake.sources.raw import require_columns
+from flightlake.sources.raw import check_source
 
 # year-month-day with dashes, then a space or 'T', then hour:minute[:second].
 _TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
@@ -35,7 +35,7 @@ def observation_timestamp(c) -> Column:
 
 def parse_reports(raw: DataFrame) -> DataFrame:
     """Every report with typed airport, date, timestamp and measures (none dropped)."""
-    require_columns(raw, WEATHER_COLUMNS, "weather source")
+    check_source("weather", raw.columns, WEATHER_COLUMNS)
     passthrough = [c for c in ("report_id", "provider", "received_at") if c in raw.columns]
     cols = {
         "report_id": F.col("report_id").cast("long") if "report_id" in raw.columns else F.lit(None).cast("long"),

@@ -20,7 +20,7 @@ from flightlake.plans.ingest import run_ingest
 from flightlake.plans.tables import curated, curated_table, flight_records, load, tagged_records
 from flightlake.schema import CURATED_SCHEMA, HISTORY_GROUPS, IDENTITY
 from flightlake.session import new_run_dir
-from flightlake.sources.lake import read_csv, read_table, write_csv
+from flightlake.sources.lake import NULL_MARK, read_csv, read_table, write_csv
 from flightlake.sources.logs import etl_runs_log
 from flightlake.sources.raw import header_mapping_frame
 from pyspark.sql import types as T
@@ -69,8 +69,8 @@ def quarantine_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = quarantined_lines(tagged_records(spark, data_dir))
     if not rejected.isEmpty():
         path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
-        write_csv(rejected, path)
-        return read_csv(spark, path, rejected.schema)
+        write_csv(rejected, path, NULL_MARK)
+        return read_csv(spark, path, rejected.schema, NULL_MARK)
     return rejected
 
 

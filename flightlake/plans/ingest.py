@@ -1,12 +1,13 @@
 """Flight ingest: raw lines -> quarantine + deduplicated, labelled curated lake.
 
 ``run_ingest`` is the one entry point: it reads the source with every field as
-text, validates each line (first failing reason), writes rejected lines with
-their raw columns and reason as a CSV under the run's folder, writes the
-curated flights partitioned by year/month replacing earlier contents, checks
-the balance read = accepted + duplicate + quarantined, optionally ingests
-weather and builds the feature table, and appends one run-log row (a failed
-row with a short error when anything raises).
+text, validates each line once (first failing reason), builds the curated
+flights beside the lake and checks the balance read = accepted + duplicate +
+quarantined.  Only then does it write rejected lines with their raw columns and
+reason as a CSV in a folder of the run's own, and replace the curated table,
+partitioned by year/month.  It optionally ingests weather and builds the
+feature table, and appends one run-log row (a failed row with a short error
+when anything raises).
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from flightlake.operators.counts import COUNT_COLUMNS, ingest_counts
 from flightlake.operators.dedup import curated_flights
 from flightlake.operators.validate import REASON, line_values, quarantined_lines, tag_lines
 from flightlake.schema import CURATED_SCHEMA
-from flightlake.sources.lake import read_table, write_csv, write_partitioned
+from flightlake.session import new_run_dir
+from flightlake.sources.lake import NULL_MARK, read_table, write_csv, write_partitioned
 from flightlake.sources.logs import AppendLog, error_summary, now
 from flightlake.sources.raw import read_raw
 
@@ -87,16 +89,20 @@ def run_ingest(
     curated_path = f"{out_dir}/curated"
     try:
         raw = read_raw(spark, source, source_format) if isinstance(source, str) else source
-        tagged = tag_lines(with_delivery_columns(raw), require_target)
+        staging = new_run_dir(spark, "ingest")
+        tag_lines(with_delivery_columns(raw), require_target).write.parquet(f"{staging}/lines")
+        tagged = spark.read.parquet(f"{staging}/lines")
         flights = curated_flights(line_values(tagged, DELIVERY_COLUMNS), accepted=F.col(REASON).isNull())
-        write_partitioned(flights, curated_path, replace="all")
-        written = read_table(spark, curated_path, CURATED_SCHEMA)
-        counts = ingest_counts(tagged, written).first().asDict()
+        flights.write.parquet(f"{staging}/flights")
+        staged = read_table(spark, f"{staging}/flights", CURATED_SCHEMA)
+        counts = ingest_counts(tagged, staged).first().asDict()
         check_balance(counts)
         result = IngestResult("completed", counts, curated_path)
         if counts["rows_quarantined"] > 0:
-            result.quarantine_path = f"{out_dir}/quarantine/{source_type}"
-            write_csv(quarantined_lines(tagged), result.quarantine_path)
+            result.quarantine_path = f"{out_dir}/quarantine/{source_type}/{staging.rsplit('/', 1)[-1]}"
+            write_csv(quarantined_lines(tagged), result.quarantine_path, NULL_MARK)
+        write_partitioned(staged, curated_path, replace="all")
+        written = read_table(spark, curated_path, CURATED_SCHEMA)
         weather = None
         if weather_source is not None:
             from flightlake.plans.features import ingest_weather_table

@@ -131,7 +131,7 @@ def train_models(spark: SparkSession, features: DataFrame, out_dir: str, model_n
     save every bundle under ``out_dir/models/<version>/<name>`` and log one
     model-run row per attempted model.  No eligible rows is an error."""
     settings = settings or ModelSettings()
-    names = list(model_names or CLASSIFIERS)
+    names = list(CLASSIFIERS if model_names is None else model_names)
     version = new_version()
     root = f"{out_dir}/models"
     data = prepare_training(features, max_rows=max_rows, seed=seed)
@@ -165,7 +165,13 @@ def train_models(spark: SparkSession, features: DataFrame, out_dir: str, model_n
     duration = None
     if with_duration:
         started = now()
-        duration = fit_duration_model(data, settings, seed)
+        try:
+            duration = fit_duration_model(data, settings, seed)
+        except Exception as error:
+            log({"started_at": started, "finished_at": now(), "status": "failed", "model_name": DURATION_MODEL,
+                 "error_summary": error_summary(error)})
+            data.release()
+            raise
         if duration["model"] is not None:
             duration["path"] = save_bundle(spark, root, version, DURATION_MODEL, duration["model"],
                                            {"threshold": None, "metrics": {k: duration[k] for k in ("mae", "rmse")},
@@ -190,11 +196,12 @@ def _json(d: dict) -> str:
 
 def _run(spark: SparkSession, data_dir: str, names: list[str], with_duration: bool = False,
          keep_models: bool = False) -> tuple[dict, str]:
-    out = new_run_dir(spark, "train")
-    log = model_runs_log(spark, f"{out}/model_runs", existing=load(spark, data_dir, "model_runs"))
-    run = train_models(spark, feature_table(spark, data_dir), out, names, run_log=log, with_duration=with_duration,
-                       keep_models=keep_models)
-    return run, out
+    """Train and publish into the model home, where scoring looks for the newest version."""
+    home = model_home(spark)
+    log = model_runs_log(spark, f"{home}/model_runs", existing=load(spark, data_dir, "model_runs"))
+    run = train_models(spark, feature_table(spark, data_dir), home, names, run_log=log, dataset_source=data_dir,
+                       with_duration=with_duration, keep_models=keep_models)
+    return run, home
 
 
 _SINGLE = "model_name string, train_rows bigint, val_rows bigint, test_rows bigint, threshold double, roc_auc double"
@@ -305,25 +312,24 @@ def latest_published(spark: SparkSession, data_dir: str, names: list[str]) -> di
 
 
 def published_models(spark: SparkSession, data_dir: str, names: list[str]) -> tuple[dict, str]:
-    """The latest completed bundles of ``names`` (plus the minutes model) for
-    this dataset; trains and publishes them into the model home when missing."""
-    home = model_home(spark)
+    """The latest completed bundles of ``names`` for this dataset, and as
+    ``minutes_version`` that of the minutes model, which may come from another
+    session; trains and publishes what was never trained."""
     found = latest_published(spark, data_dir, names)
-    if found is None:
-        log = model_runs_log(spark, f"{home}/model_runs")
-        run = train_models(spark, feature_table(spark, data_dir), home, names, run_log=log, with_duration=True,
-                           dataset_source=data_dir)
+    minutes = latest_published(spark, data_dir, [DURATION_MODEL])
+    if found is None or minutes is None:
+        run, _ = _run(spark, data_dir, names if found is None else [], with_duration=minutes is None)
         failed = [r for r in run["results"] if r["status"] != "completed"]
         if failed:
             raise RuntimeError(f"training failed: {failed}")
-        found = {"version": run["version"], "root": run["root"]}
-    return found, new_run_dir(spark, "score")
+        found, minutes = found or run, minutes or run
+    return {"version": found["version"], "root": found["root"], "minutes_version": minutes["version"]}, new_run_dir(spark, "score")
 
 
 def score_requests(spark: SparkSession, data_dir: str, run: dict, name: str = "random_forest") -> DataFrame:
     """Score every scoring request with a published bundle of ``run``."""
     bundle = load_bundle(spark, run["root"], run["version"], name)
-    duration = load_bundle(spark, run["root"], run["version"], DURATION_MODEL, required=False)
+    duration = load_bundle(spark, run["root"], run["minutes_version"], DURATION_MODEL, required=False)
     prepared = prepare_inference(upcoming_flights(spark, data_dir), keep=["request_id"])
     return score_frame(prepared, bundle, duration, keep=["request_id"])
 

@@ -10,6 +10,9 @@ from flightlake.operators.weather import clean_weather
 from flightlake.session import table_path
 
 
+FEW_SPLITS = 16
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -53,13 +56,12 @@ def weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan of a few splits over the cores, for parsing is CPU-bound.
 
-    Parsing raw text is CPU-bound; a small source stored as one or two row
-    groups would otherwise be parsed by one task.  Large sources already
-    produce many splits and pass through untouched (no extra shuffle).
+    Only tables of under ``FEW_SPLITS`` splits are moved, a gigabyte or two at
+    the usual split size, whatever the size of the cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, FEW_SPLITS)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

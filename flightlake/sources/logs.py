@@ -11,8 +11,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
+from flightlake.sources.lake import read_or_empty
 from flightlake.schema import ERROR_SUMMARY_CHARS, ETL_RUNS_SCHEMA, MODEL_RUNS_SCHEMA
 
 
@@ -23,10 +23,7 @@ def now() -> _dt.datetime:
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows appended under ``path``; an empty table when nothing was appended yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, path, schema)
 
 
 class AppendLog:

@@ -42,6 +42,8 @@ def test_forbidden_inputs_raise(spark):
         assemble_inputs(df, inputs=["carrier", "arrival_delay_minutes"])
     with pytest.raises(ForbiddenInputError):
         assemble_inputs(df, inputs=["taxi_out"])
+    with pytest.raises(ForbiddenInputError):  # the target under another of its names
+        assemble_inputs(df.withColumnRenamed("arrival_delay_minutes", "arr_delay_new"), inputs=["arr_delay_new"])
     out = assemble_inputs(df)
     assert out.columns == MODEL_INPUTS and out.first()["carrier"] is None
 

@@ -7,113 +7,104 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.counts import ingest_counts
 from flightlake.operators.dedup import curated_flights
-from flightlake.operators.validate import REASON, accepted_lines, quarantined_lines, tag_lines
-from flightlake.plans.ingest import run_ingest, with_delivery_columns
-from flightlake.sources.raw import MissingColumnsError, header_mapping, map_columns
-
-HEADER = ["FlightDate", "OP_UNIQUE_CARRIER", "ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME", "ARR_DELAY", "CANCELLED",
-          "DIVERTED", "DISTANCE"]
-# Made-up flight lines for the test: five clean, one repeat written '0830',
-# a bad date, a bad departure, a non-numeric delay, one cancelled and one
-# diverted flight without a delay.
-DIRTY = [
-    ("2026-03-01", "AA", "JFK", "LAX", "830", "1130", "5", "0", "0", "2475"),
-    ("2026-03-01", "UA", "ORD", "SFO", "900", "1130", "25", "0", "0", "1846"),
-    ("2026-03-02", "aa ", " jfk", "LAX", "830", "1130", "-4", "0", "0", "2475"),
-    ("2026/03/02", "DL", "ATL", "BOS", "1200", "1430", "15", "0.00", "0", "946"),
-    ("3/3/2026", "DL", "ATL", "BOS", "1200", "1430", "14.9", "0", "0", "-946"),
-    ("2026-03-01", "AA", "JFK", "LAX", "0830", "1130", "5", "0", "0", "2475"),
-    ("not-a-date", "AA", "JFK", "LAX", "830", "1130", "5", "0", "0", "2475"),
-    ("2026-03-04", "AA", "JFK", "LAX", "9999", "1130", "5", "0", "0", "2475"),
-    ("2026-03-04", "AA", "JFK", "LAX", "1000", "1130", "late", "0", "0", "2475"),
-    ("2026-03-05", "AA", "JFK", "LAX", "1000", "1130", "", "1", "0", "2475"),
-    ("2026-03-05", "UA", "JFK", "LAX", "1000", "1130", None, "0", "1.0", "2475"),
-]
-
-
-def dirty(spark, rows=DIRTY, header=HEADER):
-    return spark.createDataFrame(rows, ", ".join(f"`{h}` string" for h in header))
-
-
-def test_reasons_dedup_and_counts(spark):
-    tagged = tag_lines(with_delivery_columns(dirty(spark)))
-    reasons = sorted(r[0] for r in tagged.filter(F.col(REASON).isNotNull()).select(REASON).collect())
-    assert reasons == ["invalid arrival_delay_minutes (not numeric)", "invalid or missing flight_date",
-                       "invalid or missing scheduled_departure"]
-    flights = curated_flights(accepted_lines(tagged, ["load_id", "loaded_at"]))
-    counts = ingest_counts(tagged, flights).first().asDict()
-    assert counts == {"rows_read": 11, "rows_accepted": 7, "rows_duplicate": 1, "rows_quarantined": 3,
-                      "rows_cancelled": 1, "rows_diverted": 1, "rows_missing_target": 2}
-    labels = {(r.carrier, str(r.flight_date)): r.is_delayed for r in flights.collect()}
-    assert labels[("DL", "2026-03-02")] == 1 and labels[("DL", "2026-03-03")] == 0
-    assert labels[("AA", "2026-03-05")] is None
-    negative = flights.filter(F.col("flight_date") == "2026-03-03").first()
-    assert negative.distance is None
-
-
-def test_training_mode_rejects_completed_without_delay(spark):
-    rows = DIRTY + [("2026-03-06", "AA", "JFK", "LAX", "1000", "1130", "NaN", "0", "0", "2475")]
-    tagged = tag_lines(with_delivery_columns(dirty(spark, rows)), require_target=True)
-    got = {r[REASON] for r in tagged.collect() if r[REASON]}
-    assert "missing arrival_delay_minutes (required for training)" in got
-    flights = curated_flights(accepted_lines(tagged, ["load_id", "loaded_at"]))
-    assert flights.filter(F.col("cancelled") == 1).count() == 1
-    assert flights.filter(F.col("diverted") == 1).count() == 1
-    assert flights.filter((F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("is_delayed").isNull()).count() == 0
+from flightlake.operators.validate import REASON, accepted_lines, tag_lines
+from flightlake.plans import ingest
+from flightlake.plans.ingest import BalanceError, run_ingest, with_delivery_columns
+from flightlake.sources.lake import NULL_MARK, read_csv
+from flightlake.sources.logs import etl_runs_log
+from flightlake.sources.raw import SourceColumnsError, header_mapping, map_columns
+
+FIELDS = ["flight_date", "carrier", "origin", "destination", "crs_dep_time", "arr_delay", "cancelled", "diverted", "remarks"]
+#: A good line; every other line of these tests is made up by changing some of its fields.
+GOOD = {"flight_date": "2025-09-14", "carrier": "QX", "origin": "GEG", "destination": "BOI", "crs_dep_time": "615", "arr_delay": "3",
+        "cancelled": "0", "diverted": "0", "remarks": None}
+
+
+def lines(spark, *changes: dict, fields=FIELDS):
+    rows = [tuple((GOOD | c)[f] for f in fields) for c in changes]
+    return with_delivery_columns(spark.createDataFrame(rows, ", ".join(f"{f} string" for f in fields)))
+
+
+@pytest.mark.parametrize(
+    ("change", "word"),
+    [
+        ({"flight_date": "2025-02-30"}, "flight_date"), ({"flight_date": None}, "flight_date"), ({"carrier": " \t"}, "carrier"),
+        ({"origin": ""}, "origin"), ({"destination": None}, "destination"), ({"crs_dep_time": "2461"}, "scheduled_departure"),
+        ({"crs_dep_time": "x", "arr_delay": "soon"}, "scheduled_departure"), ({"arr_delay": "1O"}, "arrival_delay_minutes"),
+    ],
+)
+def test_first_failing_rule_is_named(spark, change, word):
+    assert word in tag_lines(lines(spark, change)).first()[REASON]
 
 
-def test_no_delay_column_accepts_rows_without_labels(spark):
-    header = [h for h in HEADER if h != "ARR_DELAY"]
-    rows = [tuple(v for i, v in enumerate(r) if i != 6) for r in DIRTY]
-    tagged = tag_lines(with_delivery_columns(dirty(spark, rows, header)))
+def test_lenient_forms_pass(spark):
+    changes = [{}, {"flight_date": " 9/14/2025"}, {"crs_dep_time": "06:15"}, {"crs_dep_time": "2400"}, {"arr_delay": "NaN"}, {"arr_delay": "-7.00"}]
+    assert tag_lines(lines(spark, *changes)).filter(F.col(REASON).isNotNull()).count() == 0
+
+
+def test_only_training_needs_the_delay_of_a_completed_flight(spark):
+    raw = lines(spark, {"arr_delay": None}, {"arr_delay": "", "cancelled": "1"}, {"arr_delay": None, "diverted": "1.0"})
+    assert [r[REASON] is None for r in tag_lines(raw).collect()] == [True] * 3
+    assert [r[REASON] is None for r in tag_lines(raw, require_target=True).collect()] == [False, True, True]
+
+
+def test_labels_and_repeats(spark):
+    # Two spellings of one flight, then flights a minute either side of the limit and one without a delay.
+    raw = lines(spark, {}, {"carrier": "qx ", "crs_dep_time": "0615"}, {"origin": "PDX", "arr_delay": "15"}, {"origin": "SEA", "arr_delay": "14"}, {"origin": "LWS", "arr_delay": None})
+    tagged = tag_lines(raw)
     flights = curated_flights(accepted_lines(tagged, ["load_id", "loaded_at"]))
-    assert flights.count() == 8
-    assert flights.filter(F.col("is_delayed").isNotNull()).count() == 0
+    assert {r.origin: r.is_delayed for r in flights.collect()} == {"GEG": 0, "PDX": 1, "SEA": 0, "LWS": None}
+    counts = ingest_counts(tagged, flights).first()
+    assert (counts.rows_read, counts.rows_accepted, counts.rows_duplicate, counts.rows_quarantined, counts.rows_missing_target) == (5, 4, 1, 0, 1)
+    lost = ingest_counts(tagged, flights.filter("origin <> 'SEA'")).first().asDict()
+    with pytest.raises(BalanceError):
+        ingest.check_balance(lost)
 
 
-def test_missing_required_headers_are_named(spark):
-    df = spark.createDataFrame([("2026-03-01", "AA")], "FlightDate string, carrier string")
-    with pytest.raises(MissingColumnsError, match="scheduled_departure"):
-        tag_lines(df)
+def test_source_without_delays_has_no_labels(spark):
+    raw = lines(spark, {}, {"origin": "PDX"}, fields=[f for f in FIELDS if f != "arr_delay"])
+    flights = curated_flights(accepted_lines(tag_lines(raw), ["load_id", "loaded_at"]))
+    assert [r.is_delayed for r in flights.collect()] == [None, None]
+
+
+def test_missing_columns_are_named(spark):
+    with pytest.raises(SourceColumnsError, match="destination.*scheduled_departure"):
+        tag_lines(lines(spark, {}, fields=["flight_date", "carrier", "origin"]))
 
 
 def test_header_mapping_first_match_wins(spark):
-    mapping = header_mapping([" FlightDate ", "date", "Op_Carrier", "carrier", "remarks"])
-    assert mapping == [(1, " FlightDate ", "flight_date"), (2, "date", None), (3, "Op_Carrier", "carrier"),
-                       (4, "carrier", None), (5, "remarks", None)]
-    renamed = map_columns(spark.createDataFrame([("a", "b", "c", "d", "e")], "a string, b string, c string, d string, e string")
-                          .toDF(" FlightDate ", "date", "Op_Carrier", "carrier", "remarks"))
+    names = [" FlightDate ", "date", "Op_Carrier", "carrier", "remarks"]
+    assert [c for _, _, c in header_mapping(names)] == ["flight_date", None, "carrier", None, None]
+    renamed = map_columns(spark.createDataFrame([tuple("abcde")], "a string, b string, c string, d string, e string").toDF(*names))
     assert renamed.columns == ["flight_date", "date", "carrier", "carrier_dup4", "remarks"]
 
 
-def test_quarantine_keeps_raw_text(spark):
-    tagged = tag_lines(with_delivery_columns(dirty(spark)))
-    q = quarantined_lines(tagged)
-    assert set(q.columns) == set(HEADER) | {"load_id", "loaded_at", REASON}
-    assert q.filter(F.col("FlightDate") == "not-a-date").count() == 1
-
+def test_each_run_has_its_own_quarantine_and_replaces_the_lake(spark, tmp_path):
+    log = etl_runs_log(spark, str(tmp_path / "runs"))
+    # Text that a careless writer would change, made up for the test.
+    texts = ["", None, ' "quoted", twice ""', "back\\slash\\", "two\nlines", "a,b", "  spaces  "]
+    first = run_ingest(spark, lines(spark, {}, *({"flight_date": "?", "remarks": t} for t in texts)), str(tmp_path / "lake"), run_log=log, build_features=False)
+    second = run_ingest(spark, lines(spark, {"origin": "PDX"}, {"origin": "SEA"}, {"crs_dep_time": ""}), str(tmp_path / "lake"), run_log=log, build_features=False)
+    assert {r.origin for r in spark.read.parquet(second.curated_path).collect()} == {"PDX", "SEA"}
+    schema = ", ".join([*(f"{f} string" for f in FIELDS), "load_id long, loaded_at timestamp_ntz, quarantine_reason string"])
+    from pyspark.sql.types import StructType
 
-def test_run_ingest_writes_lake_quarantine_and_log(spark, tmp_path):
-    from flightlake.sources.logs import etl_runs_log
+    kept = read_csv(spark, first.quarantine_path, StructType.fromDDL(schema), NULL_MARK)
+    assert sorted(map(repr, (r.remarks for r in kept.collect()))) == sorted(map(repr, texts))
+    assert read_csv(spark, second.quarantine_path, StructType.fromDDL(schema), NULL_MARK).count() == 1
+    assert [(r.id, r.status, r.rows_read) for r in log.table().orderBy("id").collect()] == [(1, "completed", 8), (2, "completed", 3)]
 
-    log = etl_runs_log(spark, str(tmp_path / "etl_runs"))
-    result = run_ingest(spark, dirty(spark), str(tmp_path / "out"), "monthly_file", run_log=log, build_features=False)
-    assert result.counts["rows_accepted"] == 7
-    assert spark.read.parquet(result.curated_path).count() == 7
-    assert spark.read.option("header", True).csv(result.quarantine_path).count() == 3
-    again = run_ingest(spark, dirty(spark, DIRTY[:5]), str(tmp_path / "out"), "monthly_file", run_log=log,
-                       build_features=False)
-    assert spark.read.parquet(again.curated_path).count() == 5
-    runs = log.table().orderBy("id").collect()
-    assert [r.id for r in runs] == [1, 2] and runs[0].rows_read == 11 and runs[1].status == "completed"
 
+def test_failed_check_leaves_the_lake_and_is_logged(spark, tmp_path, monkeypatch):
+    log = etl_runs_log(spark, str(tmp_path / "runs"))
+    done = run_ingest(spark, lines(spark, {}), str(tmp_path / "lake"), run_log=log, build_features=False)
 
-def test_failed_run_is_logged(spark, tmp_path):
-    from flightlake.sources.logs import etl_runs_log
+    def unbalanced(counts):
+        raise BalanceError("a line is missing " * 60)
 
-    log = etl_runs_log(spark, str(tmp_path / "etl_runs"))
-    bad = spark.createDataFrame([("2026-03-01",)], "FlightDate string")
-    with pytest.raises(MissingColumnsError):
-        run_ingest(spark, bad, str(tmp_path / "out"), "monthly_file", run_log=log)
-    row = log.table().first()
-    assert row.status == "failed" and row.rows_read is None and len(row.error_summary) <= 500
+    monkeypatch.setattr(ingest, "check_balance", unbalanced)
+    with pytest.raises(BalanceError):
+        run_ingest(spark, lines(spark, {"origin": "PDX"}), str(tmp_path / "lake"), run_log=log, build_features=False)
+    assert [r.origin for r in spark.read.parquet(done.curated_path).collect()] == ["GEG"]
+    failed = log.table().filter("status = 'failed'").first()
+    assert failed.rows_read is None and len(failed.error_summary) <= 500
