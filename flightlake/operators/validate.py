@@ -35,16 +35,29 @@ def canonical_sources(columns: list[str]) -> dict[str, str]:
     return {canonical: source for _, source, canonical in header_mapping(columns) if canonical}
 
 
+def date_part_text(columns: list[str]) -> Column | None:
+    """ISO text built from separate year, month and day columns, if a source has all three."""
+    found = {c.strip().lower(): c for c in reversed(columns)}
+    if not {"year", "month", "day_of_month"} <= set(found):
+        return None
+    year, month, day = (F.trim(F.col(f"`{found[p]}`").cast("string")) for p in ("year", "month", "day_of_month"))
+    two = lambda part: F.when(F.length(part) == 1, F.concat(F.lit("0"), part)).otherwise(part)
+    return F.concat(year, F.lit("-"), two(month), F.lit("-"), two(day))
+
+
 def _text(sources: dict[str, str], name: str) -> Column:
     src = sources.get(name)
     return F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")
 
 
-def parsed_line_columns(sources: dict[str, str]) -> dict[str, Column]:
-    """First stage: each raw field parsed once (codes, date, minutes, numbers, flags)."""
+def parsed_line_columns(sources: dict[str, str], date_text: Column | None = None) -> dict[str, Column]:
+    """First stage: each raw field parsed once (codes, date, minutes, numbers, flags).
+
+    ``date_text`` stands in for a source without a date column.
+    """
     delay_text = _text(sources, "arrival_delay_minutes")
     return {
-        "flight_date": fx.flight_date(_text(sources, "flight_date")),
+        "flight_date": fx.flight_date(_text(sources, "flight_date") if date_text is None else date_text),
         "carrier": fx.normalize_code(_text(sources, "carrier")),
         "origin": fx.normalize_code(_text(sources, "origin")),
         "destination": fx.normalize_code(_text(sources, "destination")),
@@ -98,11 +111,13 @@ def reason_expression(line: Column, require_target: bool = False) -> Column:
 def tag_lines(raw: DataFrame, require_target: bool = False) -> DataFrame:
     """Every raw column, plus the ``_line`` struct of typed values and the reason.
 
-    Fails, naming them, when required columns are missing.
+    A source without a date column may give the date as year, month and day of
+    month.  Fails, naming them, when required columns are missing.
     """
     sources = canonical_sources(raw.columns)
-    check_source("flight", sources, REQUIRED_COLUMNS)
-    parsed = F.struct(*[expr.alias(name) for name, expr in parsed_line_columns(sources).items()])
+    date_text = None if "flight_date" in sources else date_part_text(raw.columns)
+    check_source("flight", [*sources, *(["flight_date"] if date_text is not None else [])], REQUIRED_COLUMNS)
+    parsed = F.struct(*[expr.alias(name) for name, expr in parsed_line_columns(sources, date_text).items()])
     stage = raw.select("*", parsed.alias("_parsed"))
     line = F.struct(*[expr.alias(name) for name, expr in typed_line_columns(F.col("_parsed")).items()])
     tagged = stage.select(*[F.col(f"`{c}`") for c in raw.columns], line.alias(LINE))

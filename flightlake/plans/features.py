@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,20 @@ def write_feature_table(spark: SparkSession, flights: DataFrame, weather: DataFr
     """Build, write (replacing all earlier contents) and read back the feature table."""
     write_partitioned(feature_frame(flights, weather), path, replace="all")
     return read_table(spark, path, FEATURE_TABLE_SCHEMA)
+
+
+def read_training_table(spark: SparkSession, path: str, first_date: dt.date | None = None, last_date: dt.date | None = None) -> DataFrame:
+    """The stored feature table between two dates, both included; a missing one leaves that side open.
+
+    The range also filters the year/month partitions, so other months are not
+    read.  A table that doesn't exist or has no ``is_delayed`` is an error.
+    """
+    table = spark.read.parquet(path)
+    if "is_delayed" not in table.columns:
+        raise ValueError(f"{path} has no is_delayed column, so it can't be used for training")
+    month = F.col("year") * 100 + F.col("month")
+    if first_date is not None:
+        table = table.filter((month >= first_date.year * 100 + first_date.month) & (F.col("flight_date") >= F.lit(first_date)))
+    if last_date is not None:
+        table = table.filter((month <= last_date.year * 100 + last_date.month) & (F.col("flight_date") <= F.lit(last_date)))
+    return table

@@ -98,3 +98,13 @@ def late_predictions_audit(spark: SparkSession, data_dir: str, lead_minutes: int
         F.count_if(F.col("predicted_at") > cutoff).alias("after_cutoff"),
         F.count_if(F.col("predicted_at") > dep).alias("after_departure"),
     )
+
+
+def model_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and still-running training runs, with how many of each their model has."""
+    runs = load(spark, data_dir, "model_runs").filter(F.col("status").isin("failed", "running"))
+    counts = runs.groupBy("model_name").agg(
+        F.count_if(F.col("status") == "failed").alias("failed_runs"),
+        F.count_if(F.col("status") == "running").alias("running_runs"),
+    )
+    return runs.join(counts, "model_name").select("model_name", "id", "status", "started_at", "model_version", "error_summary", "failed_runs", "running_runs")

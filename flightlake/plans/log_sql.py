@@ -44,3 +44,9 @@ FROM d GROUP BY model_name, source"""
 PREDICTION_SUMMARY_BY_MODEL_SQL = """
 SELECT model_name, source, count(*) AS events, avg(predicted_delayed) AS predicted_delayed_share
 FROM prediction_log GROUP BY model_name, source"""
+
+MODEL_RUN_FAILURES_SQL = """
+SELECT model_name, id, status, started_at, model_version, error_summary,
+  count(*) FILTER (status = 'failed') OVER (PARTITION BY model_name) AS failed_runs,
+  count(*) FILTER (status = 'running') OVER (PARTITION BY model_name) AS running_runs
+FROM model_runs WHERE status IN ('failed', 'running')"""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.asof import weather_asof
 from flightlake.operators.weather import report_quality
-from flightlake.plans.features import ingest_weather_table, write_feature_table
+from flightlake.plans.features import ingest_weather_table, read_training_table, write_feature_table
 from flightlake.plans.ingest import run_ingest
 from flightlake.plans.tables import curated, flight_records, load, weather
-from flightlake.schema import IDENTITY, WEATHER_FEATURES
+from flightlake.schema import HISTORY_COLUMNS, IDENTITY, WEATHER_FEATURES
 from flightlake.session import new_run_dir
 
 
@@ -58,17 +60,56 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, result.features_path, FEATURE_TABLE_SCHEMA)
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Written feature table (flights + history + weather) under a fresh run folder."""
+def written_features(spark: SparkSession, data_dir: str) -> str:
+    """The path of a feature table (flights + history + weather) written under a fresh run folder."""
     out = new_run_dir(spark, "features")
-    flights_path = f"{out}/curated"
     from flightlake.schema import CURATED_SCHEMA
     from flightlake.sources.lake import read_table, write_partitioned
 
-    write_partitioned(curated(spark, data_dir), flights_path)
-    flights = read_table(spark, flights_path, CURATED_SCHEMA)
+    write_partitioned(curated(spark, data_dir), f"{out}/curated")
+    flights = read_table(spark, f"{out}/curated", CURATED_SCHEMA)
     wx = ingest_weather_table(spark, load(spark, data_dir, "weather_reports"), f"{out}/weather")
-    return write_feature_table(spark, flights, wx, f"{out}/features")
+    write_feature_table(spark, flights, wx, f"{out}/features")
+    return f"{out}/features"
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, written and read back."""
+    return read_training_table(spark, written_features(spark, data_dir))
+
+
+#: What a training set is read with, besides the year and month of its folder.
+TRAINING_COLUMNS = [*IDENTITY, "sched_duration_minutes", "distance", "arrival_delay_minutes", "cancelled", "diverted", "is_delayed",
+                    *HISTORY_COLUMNS, *WEATHER_FEATURES]
+
+
+def read_training_features(spark: SparkSession, data_dir: str, first_date: dt.date = dt.date(2025, 6, 15), last_date: dt.date = dt.date(2025, 9, 14)) -> DataFrame:
+    """Stored features of the flights of a summer, as a training run reads them."""
+    table = read_training_table(spark, written_features(spark, data_dir), first_date, last_date)
+    return table.select(*[c for c in TRAINING_COLUMNS if c in table.columns])
+
+
+#: Where the bands of each measure start.
+WEATHER_BANDS = {"visibility_km": [0.0, 1.0, 5.0, 10.0], "precipitation_mm": [0.0, 0.1, 1.0, 4.0], "wind_speed_kmh": [0.0, 15.0, 30.0, 45.0]}
+
+
+def weather_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate by band of the weather known at the cutoff; missing measures have a band of their own."""
+    joined = weather_asof(curated(spark, data_dir), weather(spark, data_dir))
+    bands = []
+    for measure, starts in WEATHER_BANDS.items():
+        value = F.col(f"weather_{measure}")
+        start = F.lit(None).cast("double")
+        for low in starts:
+            start = F.when(value >= low, F.lit(low)).otherwise(start)
+        bands.append(F.struct(F.lit(measure).alias("measure"), start.alias("band_start")))
+    rows = joined.select("is_delayed", F.explode(F.array(*bands)).alias("band"))
+    counts = rows.groupBy("band.measure", "band.band_start").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("is_delayed").alias("labelled"),
+        F.count_if(F.col("is_delayed") == 1).alias("delayed"),
+    )
+    return counts.withColumn("delayed_rate", F.try_divide("delayed", "labelled"))
 
 
 def weather_delivery_lag(spark: SparkSession, data_dir: str, late_minutes: int = 60) -> DataFrame:

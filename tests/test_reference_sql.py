@@ -52,6 +52,7 @@ CASES = [
     (flight_jobs.refresh_flight_months, flight_sql.CURATED_FLIGHTS_SQL),
     (flight_jobs.merge_flight_loads, flight_sql.LATEST_DELIVERY_FLIGHTS_SQL),
     (weather_jobs.ingest_weather, weather_sql.CLEAN_WEATHER_SQL),
+    (log_jobs.model_run_failures, log_sql.MODEL_RUN_FAILURES_SQL),
     (weather_jobs.weather_report_quality, weather_sql.REPORT_QUALITY_SQL),
     (weather_jobs.weather_asof_join, weather_sql.WEATHER_ASOF_SQL),
     (weather_jobs.weather_coverage, weather_sql.WEATHER_COVERAGE_SQL),
