@@ -120,7 +120,9 @@ def fitted(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, per_la
     marked = np.array([y for _, y in sample], np.float32)
     if len(set(marked.tolist())) < 2:
         return None
-    return train(*passages(*text_bytes(pa.array([t for t, _ in sample], pa.string()))), marked)
+    texts = pa.array([t for t, _ in sample], pa.string())
+    found = [passages(*text_bytes(texts[a : a + 50])) for a in range(0, len(texts), 50)]  # in turn, for the sake of memory
+    return train(np.concatenate([f for f, _ in found]), np.concatenate([n for _, n in found]), marked)
 
 
 def scorer(weights: dict[str, np.ndarray] | None) -> Callable[[pa.Array], list[pa.Array]]:

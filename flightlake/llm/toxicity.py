@@ -11,7 +11,7 @@ answers.  A document's score weighs the marks of all its clauses.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -101,18 +101,21 @@ def learn_stems(texts: list[str], labels: list[int]) -> dict[str, float]:
     Near copies of a text mostly share the smallest hash of their words, and
     count once.
     """
-    seen: list[dict[str, set[int]]] = [defaultdict(set), defaultdict(set)]
-    groups: list[set[int]] = [set(), set()]
-    for text, label in zip(texts, labels):
-        words = set(LETTERS.findall(text.lower()))
-        if words:
-            group = min(map(xxhash.xxh32_intdigest, words))
-            groups[label].add(group)
-            for stem in {w[:n] for w in words for n in STEM if n <= len(w)}:
-                seen[label][stem].add(group)
-    clean, toxic = len(groups[0]) + 1, len(groups[1]) + 1
-    least = max(3, 0.01 * toxic)
-    odds = {s: float(np.log((len(g) + 0.5) / toxic) - np.log((len(seen[0].get(s, ())) + 0.5) / clean)) for s, g in seen[1].items() if len(g) >= least}
+
+    def seen_in(label: int, wanted: dict[str, int] | None) -> tuple[dict[str, int], int]:
+        """In how many different texts each stem occurs, and the number of different texts."""
+        first: dict[int, set[str]] = {}
+        for text, given in zip(texts, labels):
+            words = set(LETTERS.findall(text.lower())) if given == label else ()
+            if words:
+                stems = {w[:n] for w in words for n in STEM if n <= len(w)}
+                first.setdefault(min(map(xxhash.xxh32_intdigest, words)), set()).update(stems if wanted is None else stems & wanted.keys())
+        return Counter(stem for stems in first.values() for stem in stems), len(first) + 1
+
+    found, toxic = seen_in(1, None)
+    common = {s: n for s, n in found.items() if n >= max(3, 0.01 * toxic)}
+    among_clean, clean = seen_in(0, common)
+    odds = {s: float(np.log((n + 0.5) / toxic) - np.log((among_clean[s] + 0.5) / clean)) for s, n in common.items()}
     strong = {s: w for s, w in odds.items() if w >= 2.5}
     # A longer stem is kept only where it says clearly more than the shorter ones it begins with.
     return {s: w for s, w in strong.items() if all(w > strong.get(s[:n], -9) + 1 for n in STEM if n < len(s))}
