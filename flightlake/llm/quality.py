@@ -116,7 +116,7 @@ def fitted(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, per_la
     """Weights learned from about ``per_label`` texts of each label outside the held-out fold; none without both labels."""
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1)").where(fold("id", folds) != held_out)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text <> ''")
-    sample = sorted((r.text, r.label) for r in rows.join(bounded_sample(marks, "label", "id", per_label), "id").select("text", "label").collect())
+    sample = sorted((r.text, r.label) for r in rows.join(F.broadcast(bounded_sample(marks, "label", "id", per_label)), "id").select("text", "label").collect())
     marked = np.array([y for _, y in sample], np.float32)
     if len(set(marked.tolist())) < 2:
         return None

@@ -146,7 +146,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), (fold(id_column, folds) == held_out).alias("held_out"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1)").where(fold("id", folds) != held_out)
-    sample = sorted((r.text, r.label) for r in rows.join(bounded_sample(marks, "label", "id", per_label), "id").select("text", "label").distinct().collect())
+    sample = sorted((r.text, r.label) for r in rows.join(F.broadcast(bounded_sample(marks, "label", "id", per_label)), "id").select("text", "label").distinct().collect())
     texts, given = [t for t, _ in sample], np.array([y for _, y in sample], float)
     stems, weights = {}, None
     if 0 < given.sum() < len(given):
