@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm.common import limit_batches, written
-from flightlake.llm.components import components, stars
+from flightlake.llm.components import components
 from flightlake.llm.small_world import NEIGHBOURS, Graph, audited, build
 
 #: Vectors in a shard, about.
@@ -40,8 +40,42 @@ def _unpack(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.frombuffer(row[f"copies{side}"], np.int64), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def smallest_reached(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column reaches through a table of links between them."""
+    row_low, column_low = row_ids.copy(), column_ids.copy()
+    waiting, unseen = linked.any(1), linked.any(0)
+    for start in np.flatnonzero(waiting).tolist():
+        if not waiting[start]:
+            continue
+        edge, rows, columns = np.array([start]), [], []
+        while len(edge):
+            waiting[edge] = False
+            rows.append(edge)
+            new = np.flatnonzero(linked[edge].any(0) & unseen)
+            unseen[new] = False
+            columns.append(new)
+            edge = np.flatnonzero(linked[:, new].any(1) & waiting)
+        rows, columns = np.concatenate(rows), np.concatenate(columns)
+        row_low[rows] = column_low[columns] = min(row_ids[rows].min(), column_ids[columns].min())
+    return row_low, column_low
+
+
+def link_counts(linked: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """For each row of a table of links, how many vectors it links to, copies included."""
+    return np.array([copies[row].sum() for row in linked], np.int64)
+
+
+def _linked_nodes(ids: np.ndarray, links: np.ndarray, low: np.ndarray) -> pd.DataFrame:
+    held = links > 0
+    return pd.DataFrame({"node": ids[held], "links": links[held], "other": low[held]})
+
+
 def _links(cosine: float, recall: float):
-    """Look up the vectors of one shard in the graph of another (or its own)."""
+    """Look up the vectors of one shard in the graph of another (or its own).
+
+    Links are held as a table of flags between the two shards, so memory has the
+    same bound where all vectors are near copies of each other.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -54,18 +88,19 @@ def _links(cosine: float, recall: float):
                     layers.append(flat[at : at + width * len(ids)].reshape(len(ids), width))
                     at += width * len(ids)
                 graph = Graph(exact.astype(np.float32), layers, row["entry"])
-                asked, found = audited(graph, other.astype(np.float32), cosine - 1e-4, recall)
-                true = np.concatenate([np.einsum("ij,ij->i", other[asked[a : a + 50_000]], exact[found[a : a + 50_000]]) >= cosine for a in range(0, len(asked), 50_000)] or [np.empty(0, bool)])
-                asked, found = asked[true], found[true]
-                if row["shard"] == row["shard2"]:  # each pair once, whichever end found it
-                    pairs = np.unique(np.minimum(asked, found) * len(ids) + np.maximum(asked, found))
-                    asked, found = pairs // len(ids), pairs % len(ids)
-                    asked, found = asked[asked != found], found[asked != found]
-                nodes = np.concatenate([other_ids[asked], ids[found]])
-                counts = np.concatenate([copies[found], other_copies[asked]])
-                unique, place = np.unique(nodes, return_inverse=True)
-                joined = stars(other_ids[asked], ids[found])
-                yield pd.DataFrame({"node": unique, "links": np.bincount(place, counts, len(unique)).astype(np.int64), "other": [joined[n] for n in unique.tolist()]})
+                linked = np.zeros((len(other_ids), len(ids)), bool)
+                for asked, found in audited(graph, other.astype(np.float32), cosine - 1e-4, recall):
+                    linked[asked, found] = np.einsum("ij,ij->i", other[asked], exact[found]) >= cosine
+                if row["shard"] == row["shard2"]:  # whichever end found a pair
+                    linked |= linked.T
+                    np.fill_diagonal(linked, True)
+                    low, _ = smallest_reached(linked, other_ids, ids)
+                    np.fill_diagonal(linked, False)
+                    yield _linked_nodes(ids, link_counts(linked, copies), low)
+                else:
+                    low, other_low = smallest_reached(linked, other_ids, ids)
+                    yield _linked_nodes(other_ids, link_counts(linked, copies), low)
+                    yield _linked_nodes(ids, link_counts(linked.T, other_copies), other_low)
 
     return run
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,13 +156,12 @@ def descend(graph: Graph, queries: np.ndarray) -> np.ndarray:
     return starts
 
 
-def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) with a cosine of at least ``least`` that a search with this beam finds.
+def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, node) with a cosine of at least ``least`` that a search with this beam finds, query by query.
 
     What is near enough is followed on from neighbour to neighbour, so large
     groups of near copies are found whole.
     """
-    rows, nodes = [], []
     for a in range(0, len(queries), BATCH):
         part = queries[a : a + BATCH]
         ids, near = beam_search(graph.vectors, graph.layers[0], part, descend(graph, part), beam)
@@ -176,16 +176,14 @@ def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[
                 seen[edge] = True
                 edge = edge[graph.vectors[edge] @ part[i] >= least]
                 reached.append(edge)
-            reached = np.concatenate(reached)
-            rows.append(np.full(len(reached), a + i))
-            nodes.append(reached)
-    return (np.concatenate(rows), np.concatenate(nodes)) if rows else (np.empty(0, int), np.empty(0, int))
+            nodes = np.concatenate(reached)
+            yield np.full(len(nodes), a + i), nodes
 
 
-def audited(graph: Graph, queries: np.ndarray, least: float, recall: float, beam: int = 16, asked: int = 256, seed: int = 9) -> tuple[np.ndarray, np.ndarray]:
+def audited(graph: Graph, queries: np.ndarray, least: float, recall: float, beam: int = 16, asked: int = 256, seed: int = 9) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``within``, with a beam doubled until the pairs of up to ``asked`` random queries are found as by comparing all."""
     sample = np.random.default_rng(seed).permutation(len(queries))[:asked]
     truth = int((queries[sample] @ graph.vectors.T >= least).sum())
-    while beam < len(graph.vectors) and truth and len(within(graph, queries[sample], least, beam)[0]) < recall * truth:
+    while beam < len(graph.vectors) and truth and sum(len(nodes) for _, nodes in within(graph, queries[sample], least, beam)) < recall * truth:
         beam *= 2
     return within(graph, queries, least, min(beam, len(graph.vectors)))
