@@ -9,10 +9,13 @@ contribute, so later flights never change earlier values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.schema import HISTORY_GROUPS
+from flightlake.session import new_run_dir
 
 KEY_TYPES = {"carrier": "carrier", "route": "route", "origin": "origin", "destination": "destination"}
 
@@ -119,9 +122,8 @@ def attach_history(flights: DataFrame, history_by_group: dict, groups=HISTORY_GR
     """Left-join each grouping's per-(key, date) history to flights.
 
     A flight whose key or date is NULL gets 0 flights and NULL rates.  The
-    history tables are small next to the flights (keys x dates), so AQE
-    broadcasts them when their measured size allows and shuffle-joins
-    otherwise; the join keys include the date, so a hub airport spreads over
+    history tables are small next to the flights (keys x dates) and are
+    broadcast when their size allows, shuffle-joined otherwise; the join keys include the date, so a hub airport spreads over
     all its dates.
     """
     out = flights
@@ -145,10 +147,24 @@ def attach_history(flights: DataFrame, history_by_group: dict, groups=HISTORY_GR
     return out
 
 
+def stored_history(spark: SparkSession, history_by_group: dict) -> dict:
+    """The history of each grouping, written to a run folder and read back.
+
+    A table of known size is broadcast where it is under the session's limit
+    before any flight has been shuffled for the join.
+    """
+    path = new_run_dir(spark, "history")
+    tables = [h.withColumns({"key_type": F.lit(name), "k2": F.col("k2").cast("string")}) for name, h in history_by_group.items()]
+    whole = reduce(DataFrame.unionByName, tables)
+    whole.write.partitionBy("key_type").parquet(path)
+    stored = spark.read.schema(whole.schema).parquet(path)
+    return {name: stored.filter(F.col("key_type") == name) for name in history_by_group}
+
+
 def history_features(flights: DataFrame, groups=HISTORY_GROUPS) -> DataFrame:
     """Flights with the hist_ columns of the given groupings."""
     history = {name: earlier_history(group_daily_totals(flights, name, keys)) for name, keys, _ in groups}
-    return attach_history(flights, history, groups)
+    return attach_history(flights, stored_history(flights.sparkSession, history), groups)
 
 
 def probe_history(targets: DataFrame, outcome_flights: DataFrame, groups=HISTORY_GROUPS) -> DataFrame:
@@ -163,7 +179,7 @@ def probe_history(targets: DataFrame, outcome_flights: DataFrame, groups=HISTORY
         if len(keys) > 1:
             probes = probes.filter(F.col("k2").isNotNull())
         history[name] = history_asof(daily, probes.distinct())
-    return attach_history(targets, history, groups)
+    return attach_history(targets, stored_history(targets.sparkSession, history), groups)
 
 
 def running_totals(daily: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake import functions as fx
@@ -76,10 +76,29 @@ def categorical_modes(train: DataFrame, columns: list[str] = CATEGORICAL_FEATURE
 def numeric_medians(train: DataFrame, columns: list[str] = NUMERIC_FEATURES, approximate: bool = False,
                     accuracy: int = 100000) -> DataFrame:
     """Per numeric input with a non-null training value: its exact median (mean
-    of the two middle values for an even count), or an approximate one."""
+    of the two middle values for an even count), or an approximate one.
+
+    The exact median takes two passes.  The first brackets the middle ranks with
+    approximate quantiles; the second counts the values below the bracket and
+    ranks only those inside it, about 1 in 5,000.
+    """
     values = _unpivot(train, columns, "double").filter(F.col("value").isNotNull())
-    median = F.percentile_approx("value", 0.5, accuracy) if approximate else F.percentile("value", 0.5)
-    return values.groupBy("feature").agg(F.count(F.lit(1)).alias("count"), median.alias("fill_value"))
+    if approximate:
+        return values.groupBy("feature").agg(F.count(F.lit(1)).alias("count"), F.percentile_approx("value", 0.5, accuracy).alias("fill_value"))
+    margin = 10 / accuracy
+    brackets = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("ends")).collect()
+    if not brackets:
+        return values.groupBy("feature").agg(F.count(F.lit(1)).alias("count"), F.max("value").alias("fill_value"))
+    of_feature = lambda constants: F.create_map(*[F.lit(x) for pair in constants.items() for x in pair])[F.col("feature")]
+    low, high = (of_feature({r["feature"]: r["ends"][i] for r in brackets}) for i in (0, 1))
+    # Values under the bracket share one null entry, which sorts first.
+    inside = values.filter(F.col("value") <= high).select("feature", F.when(F.col("value") >= low, F.col("value")).alias("value"))
+    upto = F.sum("rows").over(Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_first()))
+    ranked = inside.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows")).withColumn("upto", upto)
+    ranked = ranked.withColumn("n", of_feature({r["feature"]: r["n"] for r in brackets}))
+    at_rank = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("value")))
+    middle = (at_rank(F.ceil(F.col("n") / 2)) + at_rank(F.floor(F.col("n") / 2) + 1)) / 2
+    return ranked.groupBy("feature").agg(F.first("n").cast("long").alias("count"), middle.alias("fill_value"))
 
 
 def vocabularies(train_filled: DataFrame, columns: list[str] = CATEGORICAL_FEATURES) -> DataFrame:

@@ -99,11 +99,9 @@ def map_flight_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- value normalisations
 def _distinct_values(raw: DataFrame, columns: list[str]) -> DataFrame:
-    parts = [raw.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("raw_value")) for c in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """Each distinct text of each of ``columns``, from one scan."""
+    texts = raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return texts.unpivot([], columns, "column_name", "raw_value").distinct()
 
 
 def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ from flightlake.sources.logs import now
 CLASSIFIERS = ["baseline", "random_forest", "gradient_boosted"]
 DURATION_MODEL = "duration_regressor"
 MIN_DELAYED_TRAIN_ROWS = 30
+#: Training rows in a partition of the vector table, about.
+ROWS_PER_PART = 250_000
 
 
 @dataclass
@@ -93,7 +95,9 @@ def prepare_training(features: DataFrame, max_rows: int = 0, seed: int = 42, app
     vectors = encoder.transform(inputs).select(
         *IDENTITY, "split", F.col("is_delayed").cast("double").alias("label"), "arrival_delay_minutes", "features"
     )
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    # Trees sample rows by partition and place, so both must follow from the rows alone for a refit to give the same model.
+    parts = max(8, -(-prep.train_rows // ROWS_PER_PART))
+    vectors = vectors.repartition(parts, *IDENTITY).sortWithinPartitions(*IDENTITY).persist(StorageLevel.MEMORY_AND_DISK)
     summary = {r["split"]: r for r in split_summary(vectors).collect()}
     counts = {k: r["rows"] for k, r in summary.items()}
     dates = {}

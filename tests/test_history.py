@@ -30,6 +30,12 @@ def test_route_history_example(spark):
     assert all(r.hist_route_flights == 0 and r.hist_route_delay_rate is None for r in day1)
 
 
+def test_small_history_is_joined_without_moving_flights(spark):
+    flights = spark.createDataFrame([flight(d, 20.0) for d in range(1, 9)], SCHEMA)
+    plan = history_features(flights)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
 def test_reverse_route_is_another_route(spark):
     rows = [flight(1, 30.0), flight(2, 30.0, origin="LAX", dest="JFK")]
     out = history_features(spark.createDataFrame(rows, SCHEMA)).filter(F.col("origin") == "LAX").first()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from flightlake.plans.model_jobs import train_models
 from flightlake.plans.scoring import prediction_log_rows, score_frame
-from flightlake.plans.training import Bundle, MissingModelError, ModelSettings, load_bundle
+from flightlake.plans.training import Bundle, MissingModelError, ModelSettings, estimator, load_bundle, prepare_training, probability
 from flightlake.plans.upcoming_jobs import prepare_inference
 from flightlake.plans.weather_jobs import feature_table
 from flightlake.plans.tables import load
+from flightlake.schema import IDENTITY
 from flightlake.sources.logs import model_runs_log
 
 SMALL = ModelSettings(forest_trees=20, forest_depth=6, boosted_rounds=10, regressor_trees=10, regressor_depth=5)
@@ -40,6 +41,19 @@ def test_every_attempted_model_is_logged(trained):
             assert r["roc_auc"] > 0.5
 
 
+def test_refits_of_differently_dealt_rows_agree(spark, small_dir):
+    features = feature_table(spark, small_dir)
+    found = []
+    for dealt in (features.repartition(3), features.repartition(7, "carrier").sortWithinPartitions("distance")):
+        data = prepare_training(dealt)
+        train = data.vectors.filter("split = 'train'")
+        model = estimator("gradient_boosted", SMALL, 42, data.counts["train"]).fit(train)
+        scored = model.transform(data.vectors.filter("split = 'test'")).select(*IDENTITY, probability().alias("p"))
+        found.append({tuple(r)[:-1]: round(r.p, 9) for r in scored.collect()})
+        data.release()
+    assert found[0] == found[1] and len(found[0]) > 10
+
+
 def test_reloaded_bundle_scores_identically(spark, small_dir, trained):
     run, _ = trained
     result = next(r for r in run["results"] if r["model_name"] == "random_forest")

@@ -36,6 +36,17 @@ def test_exact_median_and_all_null_inputs_dropped(spark):
     assert med == {"distance": 2.5}
 
 
+def test_exact_medians_of_many_rows(spark):
+    """Odd and even counts, with ties at the middle and without, against the median of all values."""
+    rows = spark.range(30001).select(
+        (F.xxhash64("id") / 1e6).alias("spread"), (F.xxhash64("id", F.lit(1)) % 5).cast("double").alias("tied"),
+        F.when(F.col("id") > 0, F.pow(F.rand(3), 9)).alias("even"), F.when(F.col("id") < 2, F.col("id").cast("double")).alias("two"))
+    held = rows.toPandas()
+    found = {r["feature"]: (r["count"], r["fill_value"]) for r in numeric_medians(rows, rows.columns).collect()}
+    assert found == {c: (held[c].count(), held[c].median()) for c in rows.columns}
+    assert numeric_medians(rows.limit(0), rows.columns).count() == 0
+
+
 def test_forbidden_inputs_raise(spark):
     df = spark.createDataFrame([(1.0,)], "arrival_delay_minutes double")
     with pytest.raises(ForbiddenInputError):
