@@ -64,7 +64,10 @@ class BytePairCodec:
                 self.parts[whole], self.order[whole] = pair_ids, rank
         self.words = ahocorasick.Automaton()
         for text, i in self.id_of.items():
-            self.words.add_word(text.decode("latin-1"), (len(text), i))
+            if len(text) > 1:
+                self.words.add_word(text.decode("latin-1"), (len(text) - 1, i))
+        #: Entries of one byte, which are looked up without the automaton.
+        self.single = [self.id_of.get(bytes([b])) for b in range(256)]
         self.words.make_automaton()
         #: The longest entry that begins each entry and is shorter than it.
         self.shorter = {i: next((self.id_of[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.id_of), None) for text, i in self.id_of.items()}
@@ -112,15 +115,21 @@ class BytePairCodec:
         """Ids of one word."""
         if (whole := self.id_of.get(word)) is not None:
             return [whole]
-        longest: list[int | None] = [None] * len(word)
-        for end, (length, i) in self.words.iter(word.decode("latin-1")):
-            longest[end - length + 1] = i  # a longer entry ends later
+        longest = [self.single[b] for b in word]
+        for end, (back, i) in self.words.iter(word.decode("latin-1")):
+            longest[end - back] = i  # a longer entry ends later
         taken: list[int] = []
         dead: set[int] = set()
-        lengths, shorter, may_stand = self.sizes, self.shorter, self.may_stand
-        at, i = 0, longest[0]
-        while at < len(word):
-            while i is not None and ((at + lengths[i]) in dead or (taken and not may_stand(taken[-1], i))):
+        lengths, shorter, may_stand, known = self.sizes, self.shorter, self.may_stand, self.compatible.get
+        at, i, size = 0, longest[0], len(word)
+        while at < size:
+            while i is not None:
+                if not (dead and at + lengths[i] in dead):
+                    if not taken:
+                        break
+                    fits = known(taken[-1] << 32 | i)
+                    if may_stand(taken[-1], i) if fits is None else fits:
+                        break
                 i = shorter[i]
             if i is None:  # nothing fits here: take back the entry before and try a shorter one in its place
                 dead.add(at)
@@ -130,7 +139,7 @@ class BytePairCodec:
             else:
                 taken.append(i)
                 at += lengths[i]
-                i = longest[at] if at < len(word) else None
+                i = longest[at] if at < size else None
         return taken
 
     def packed(self, part: str) -> bytes:
