@@ -1,20 +1,22 @@
 """Language-model scores from a weighted backoff automaton.
 
 The model is a character n-gram model of the texts' tokens, each followed by a
-space, and an end.  A state stands for the characters just read, as far back as
-the corpus has seen them often enough.  It has an arc for every character that
-followed, with a smoothed probability, and a failure arc to the state with one
-character less for those that did not.  A text is read once from left to right;
-the state is carried along and the logarithms add up.
+space, and an end.  A state stands for the characters just read.  It has an arc
+for every character that followed in training, with a smoothed probability, and
+a failure arc to the state with one character less for those that did not.
+
+Every state that training has seen is kept, however rare, so the automaton grows
+with the corpus and lies in tables instead of in memory.  Documents are handled
+in parts: each part sends every distinct n-gram once, and gets back the logarithm
+of the path that the automaton takes for it.
 
 Beside it stands a plain base: each word's own frequency.  Counts of words are
-exact and never gathered in one place: documents are handled in blocks, each
-block sends every distinct word once, and gets back its count in the corpus.
+exact and never gathered in one place either: each block of documents sends its
+distinct words, and gets back their counts in the corpus.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,15 +32,24 @@ from flightlake.llm.common import fold, limit_batches, pieces, text_bytes, writt
 
 #: Characters that the model looks at together, the last of which it predicts.
 ORDER = 6
-#: A state needs this share of all characters read, so an order has at most 500,000 states for any corpus.
-LEAST_SHARE = 2e-6
 #: Taken from counts of 1, 2 and more, and given to the failure arc.
-DISCOUNTS = np.array([0.6, 1.0, 1.4])
+DISCOUNTS = (0.6, 1.0, 1.4)
 #: A-Z to a-z.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = 10  # white space is never part of a token, so a line feed is free to end a text
-SPAN = 256
-POSTING = np.dtype([("doc", "<u2"), ("times", "<u4")])
+#: Text whose n-grams are looked up together.
+PART_BYTES = 32 << 20
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written and read back; the files of its shuffles are removed as soon as it is written."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return written(df, label)
+    finally:
+        conf.set(name, before)
 
 
 def tokens(data: np.ndarray, at: np.ndarray) -> list[list[bytes]]:
@@ -64,129 +75,93 @@ def gram_codes(stream: np.ndarray, at: np.ndarray) -> np.ndarray:
     return codes[own[ORDER - 1 :]]
 
 
-def count_grams(rows: DataFrame) -> DataFrame:
-    """``gram`` and its count ``n`` over all texts of ``rows``."""
+def gram_uses(stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of texts in order, where the uses of each begin, and the text of every use."""
+    owner = np.repeat(np.arange(len(at) - 1, dtype=np.uint64), np.diff(at) - (ORDER - 1))
+    uses = np.sort(gram_codes(stream, at) << np.uint64(16) | owner)
+    grams = (uses >> np.uint64(16)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[starts], starts, (uses & np.uint64(65535)).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            for piece in pieces(batch, most=4 << 20):
-                new, n = np.unique(gram_codes(*streams(tokens(*text_bytes(piece.column("text"))))), return_counts=True)
-                both = np.concatenate([codes, new])
-                codes, place = np.unique(both, return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(codes)).astype(np.int64)
-                if len(codes) > 3_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["gram", "n"])
-                    codes, counts = codes[:0], counts[:0]
-        for a in range(0, len(codes), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(codes[a : a + 100_000].view(np.int64)), pa.array(counts[a : a + 100_000])], names=["gram", "n"])
 
-    return rows.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def merged_counts(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of several lists, with their summed counts."""
+    grams, counts = (np.concatenate(c) for c in zip(*held))
+    order = np.argsort(grams, kind="stable")
+    starts = np.flatnonzero(np.diff(grams[order], prepend=-1))
+    return grams[order][starts], np.add.reduceat(counts[order], starts)
 
 
-def frequent_arcs(grams: DataFrame) -> pa.Table:
-    """``size``, ``gram`` and ``weight`` of the arcs of all states that hold the least share of characters.
+def path_logs(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``log``, the log10 probability of its last character after the others, from counts ``n`` of training.
 
     At full size an arc weighs as often as it was seen.  Below, it weighs as
     many characters as were seen before it (Kneser-Ney), since shorter states
-    are asked only about what the longer ones have not seen.
+    are asked only about what the longer ones have not seen.  N-grams that
+    training has not seen have a count of 0 and take the failure arcs.
     """
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    low = lambda size: F.element_at(F.array(*[F.lit((1 << 8 * k) - 1).cast("long") for k in range(1, ORDER + 1)]), size.cast("int"))
-    sized = grams.select("n", "gram", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("size"))
-    parts = written(sized.groupBy("size", F.col("gram").bitwiseAND(low(F.col("size"))).alias("gram")).agg(F.sum("n").alias("n")), "gram-parts")
-    own = parts.select("size", "gram", "n", F.when(F.col("size") == ORDER, F.col("n")).otherwise(0).alias("weight"))
-    longer = parts.where("size > 1").select((F.col("size") - 1).alias("size"), F.col("gram").bitwiseAND(low(F.col("size") - 1)).alias("gram"), F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("weight"))
-    arcs = own.union(longer).groupBy("size", "gram").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
-    states = arcs.groupBy("size", F.shiftright("gram", 8).alias("state")).agg(F.sum("n").alias("held"), F.collect_list(F.struct("gram", "weight")).alias("arcs"))  # at most 256 arcs
-    return states.where((F.col("held") >= LEAST_SHARE * total) | (F.col("size") == 1)).select("size", F.explode("arcs").alias("a")).select("size", "a.gram", "a.weight").toArrow()
-
-
-class Automaton:
-    """States with a probability and a successor for every character; what an arc lacks is taken along the failure arcs."""
-
-    def __init__(self, size: np.ndarray, gram: np.ndarray, weight: np.ndarray) -> None:
-        size, gram = size.astype(np.int64), gram.astype(np.int64)
-        seen = np.unique(gram[size == 1])
-        self.column = np.full(256, len(seen), np.int64)  # characters never seen share a column
-        self.column[seen] = np.arange(len(seen))
-        width = len(seen) + 1
-        contexts = [np.unique(gram[size == k] >> 8) for k in range(1, ORDER + 1)]
-        first = np.cumsum([0, *map(len, contexts)])
-        chance = np.empty((max(first[-1], 1), width), np.float32)
-        follow = np.zeros((max(first[-1], 1), width), np.int32)
-        chance[0] = 1 / 256
-        for k in range(1, ORDER + 1):
-            states, rows = contexts[k - 1], np.arange(first[k - 1], first[k])
-            if not len(states):
-                continue
-            if k > 1:
-                shorter = first[k - 2] + np.searchsorted(contexts[k - 2], states & ((1 << 8 * (k - 2)) - 1))
-                chance[rows], follow[rows] = chance[shorter], follow[shorter]
-            mine = size == k
-            row = np.searchsorted(states, gram[mine] >> 8)
-            less = DISCOUNTS[np.minimum(weight[mine], 3) - 1]
-            held = np.bincount(row, weight[mine], len(states))
-            chance[rows] *= (np.bincount(row, less, len(states)) / held)[:, None]
-            chance[first[k - 1] + row, self.column[gram[mine] & 255]] += np.maximum(weight[mine] - less, 0) / held[row]
-            if k < ORDER and len(contexts[k]):
-                # A state of the next size is reached from the one it begins with.
-                start = np.searchsorted(states, contexts[k] >> 8)
-                follow[first[k - 1] + start, self.column[contexts[k] & 255]] = first[k] + np.arange(len(contexts[k]))
-        self.width = width
-        self.table = np.empty(chance.size, [("log", "<f4"), ("next", "<i4")])
-        self.table["log"], self.table["next"] = np.log10(chance).ravel(), follow.ravel() * width
-
-    def scores(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text of ``stream``.
-
-        Long texts are read in spans at the same time.  A span starts early
-        enough to be in the right state when its own characters begin.
-        """
-        past = ORDER - 1
-        sizes = np.diff(at) - past
-        spans = -(-sizes // SPAN)
-        owner = np.repeat(np.arange(len(sizes)), spans)
-        start = at[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(spans) - spans, spans)) * SPAN
-        length = np.minimum(at[owner + 1] - start, SPAN + past)
-        order = np.argsort(-length, kind="stable")
-        start, length, total = start[order], length[order], np.zeros(len(order))
-        columns = self.column[stream]
-        state = np.zeros(len(order), np.int64)
-        for t in range(int(length[0]) if len(length) else 0):
-            live = np.searchsorted(-length, -t, "left")  # the longest come first
-            found = self.table[state[:live] + columns[start[:live] + t]]
-            state = found["next"].astype(np.int64)
-            if t >= past:
-                total[:live] += found["log"]
-        return np.bincount(owner[order], total, len(sizes))
-
-
-@functools.lru_cache(maxsize=1)
-def automaton(model: tuple[bytes, bytes, bytes]) -> Automaton:
-    """The automaton of packed arcs, built once in each worker."""
-    return Automaton(np.frombuffer(model[0], np.int8), np.frombuffer(model[1], np.int64), np.frombuffer(model[2], np.int64))
-
-
-def blocks(rows: DataFrame, arcs: pa.Table) -> DataFrame:
-    """Documents with their scores, and the distinct words of each block with where they stand.
+    ending = lambda size: F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1).cast("long"))
+    levels = [written_once(grams.groupBy("gram").agg(F.sum("n").alias("weight")), "arcs")]
+    for size in range(ORDER - 1, 0, -1):
+        levels.append(written_once(levels[-1].groupBy(ending(size).alias("gram")).agg(F.count_if(F.col("weight") > 0).alias("weight")), "arcs"))
+    state = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 arcs
+    weight, less = F.col("weight"), F.col("less")
+    taken = F.when(weight > 2, DISCOUNTS[2]).when(weight == 2, DISCOUNTS[1]).when(weight == 1, DISCOUNTS[0]).otherwise(0.0)
+    chances = None
+    for size, arcs in enumerate(reversed(levels), 1):
+        arcs = arcs.withColumn("less", taken).select("gram", ending(size - 1).alias("shorter"), (weight - less).alias("own"), F.sum(less).over(state).alias("failing"), F.sum(weight).over(state).alias("held"))
+        if chances is None:
+            arcs = arcs.withColumn("back", F.lit(1 / 256))
+        else:
+            arcs = arcs.join(chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("back")), "shorter")
+        chances = arcs.select("gram", F.when(F.col("held") > 0, (F.col("own") + F.col("failing") * F.col("back")) / F.col("held")).otherwise(F.col("back")).alias("chance"))
+    return chances.select("gram", F.log10("chance").alias("log"))
+
+
+def _read(key: tuple, logs: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    """The score of each document of a part."""
+    logs = logs.sort_values("gram")
+    known, log, out = logs["gram"].to_numpy(), logs["log"].to_numpy(), []
+    for block, stream, at in zip(held["block"], held["stream"], held["at"]):
+        at = np.frombuffer(at, np.int64)
+        grams, starts, docs = gram_uses(np.frombuffer(pa.decompress(stream, int(at[-1]), "zstd"), np.uint8), at)
+        each = np.repeat(log[np.searchsorted(known, grams)], np.diff(np.append(starts, len(docs))))
+        out.append(pd.DataFrame({"block": block, "place": np.arange(len(at) - 1, dtype=np.int32), "score": np.bincount(docs, each, len(at) - 1)}))
+    return pd.concat(out)
+
+
+def blocks(rows: DataFrame) -> DataFrame:
+    """Documents in blocks, with the distinct words of each block and the distinct n-grams of each part, some blocks in a row.
 
     Rows with a ``word`` (a hash) hold its count ``n`` among the block's training
-    texts.  Rows with a ``place`` hold a document: its id, score and tokens.  One
-    more row for each block has ``postings`` of all its words in the order of their
-    hashes, and ``uses``, how many postings each word has.
+    texts.  Rows with a ``place`` hold a document: its id and tokens.  One more row
+    for each block has ``postings`` (documents) of all its words in the order of their
+    hashes, how many ``times`` each document has the word, and ``uses``, how many
+    postings each word has; another has what the model reads, ``stream``
+    (compressed), and ``at``, the offsets of its texts.  Rows with a ``gram`` hold its
+    count ``n`` among the part's training texts.
     """
-    packed = tuple(arcs[name].to_numpy().astype(kind).tobytes() for name, kind in (("size", np.int8), ("gram", np.int64), ("weight", np.int64)))
-    model = rows.sparkSession.sparkContext.broadcast(packed)
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, block = automaton(model.value), TaskContext.get().partitionId() << 32
+        block = part = TaskContext.get().partitionId() << 32
+        grams, size_read = [], 0
+
+        def filled(**held: pa.Array) -> pa.RecordBatch:
+            length = len(next(iter(held.values())))
+            held |= {"block": pa.array(np.full(length, block)), "part": pa.array(np.full(length, part))}
+            return pa.RecordBatch.from_arrays([held.get(f.name, pa.nulls(length, f.type)) for f in layout], schema=layout)
+
+        def gram_rows() -> Iterator[pa.RecordBatch]:
+            codes, counts = merged_counts(grams)
+            for a in range(0, len(codes), 100_000):
+                yield filled(gram=pa.array(codes[a : a + 100_000]), n=pa.array(counts[a : a + 100_000]))
+
         for batch in batches:
             for piece in pieces(batch, most=6 << 20):
                 words = tokens(*text_bytes(piece.column("text")))
                 stream, at = streams(words)
-                score, count = reader.scores(stream, at), len(words)
+                count = len(words)
                 size = np.array([len(w) + 1 for w in words], np.int64)
                 number: dict[bytes, int] = {b"": 0}  # the end
                 for w in words:
@@ -196,34 +171,36 @@ def blocks(rows: DataFrame, arcs: pa.Table) -> DataFrame:
                 hashes, rank = np.unique(np.array([xxhash.xxh64_intdigest(x) for x in number], np.uint64).view(np.int64), return_inverse=True)
                 ids = rank[np.fromiter((number[x] for w in words for x in (*w, b"")), np.int64, int(size.sum()))]
                 pairs, times = np.unique(ids << 16 | np.repeat(np.arange(count), size), return_counts=True)
-                postings = np.empty(len(pairs), POSTING)
-                postings["doc"], postings["times"] = pairs & 65535, times
                 starts = np.flatnonzero(np.diff(pairs >> 16, prepend=-1))
                 learns = ~np.asarray(piece.column("held_out").to_numpy(zero_copy_only=False), bool)
                 trained = np.add.reduceat(times * learns[pairs & 65535], starts)
                 uses = np.diff(np.append(starts, len(pairs))).astype("<u4")
-                for held in (
-                    {"word": pa.array(hashes), "n": pa.array(trained)},
-                    {"n": pa.array(size), "place": pa.array(np.arange(count, dtype=np.int32)), "score": pa.array(score), "held_out": piece.column("held_out"), "id": piece.column("id")},
-                    {"postings": pa.array([postings.tobytes()], pa.binary()), "uses": pa.array([uses.tobytes()], pa.binary())},
-                ):
-                    length = len(next(iter(held.values())))
-                    held["block"] = pa.array(np.full(length, block))
-                    yield pa.RecordBatch.from_arrays([held.get(f.name, pa.nulls(length, f.type)) for f in layout], schema=layout)
+                codes, first, docs = gram_uses(stream, at)
+                grams.append((codes, np.add.reduceat(learns[docs].astype(np.int64), first)))
+                yield filled(word=pa.array(hashes), n=pa.array(trained))
+                yield filled(n=pa.array(size), place=pa.array(np.arange(count, dtype=np.int32)), held_out=piece.column("held_out"), id=piece.column("id"))
+                yield filled(postings=pa.array([(pairs & 65535).astype("<u2").tobytes()], pa.binary()), times=pa.array([times.astype("<u4").tobytes()], pa.binary()), uses=pa.array([uses.tobytes()], pa.binary()))
+                yield filled(stream=pa.array([pa.compress(stream.tobytes(), "zstd", asbytes=True)], pa.binary()), at=pa.array([at.astype(np.int64).tobytes()], pa.binary()))
+                size_read += len(stream)
+                if size_read >= PART_BYTES:
+                    yield from gram_rows()
+                    grams, size_read, part = [], 0, block + 1
                 block += 1
+        if grams:
+            yield from gram_rows()
 
-    layout = pa.schema([("block", pa.int64()), ("word", pa.int64()), ("n", pa.int64()), ("postings", pa.binary()), ("uses", pa.binary()), ("place", pa.int32()), ("score", pa.float64()), ("held_out", pa.bool_()), ("id", to_arrow_type(rows.schema["id"].dataType))])
-    return rows.mapInArrow(run, f"block long, word long, n long, postings binary, uses binary, place int, score double, held_out boolean, id {kind}")
+    layout = pa.schema([("block", pa.int64()), ("word", pa.int64()), ("n", pa.int64()), ("postings", pa.binary()), ("times", pa.binary()), ("uses", pa.binary()), ("place", pa.int32()), ("part", pa.int64()), ("gram", pa.int64()), ("stream", pa.binary()), ("at", pa.binary()), ("held_out", pa.bool_()), ("id", to_arrow_type(rows.schema["id"].dataType))])
+    return rows.mapInArrow(run, f"block long, word long, n long, postings binary, times binary, uses binary, place int, part long, gram long, stream binary, at binary, held_out boolean, id {kind}")
 
 
 def _gather(key: tuple, words: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
     """Known tokens and the summed log10(count + 0.5) of each document of a block; place -1 has the words first seen here."""
     words = words.sort_values("word")
-    postings = np.frombuffer(held["postings"].iloc[0], POSTING)
+    doc, times = np.frombuffer(held["postings"].iloc[0], "<u2"), np.frombuffer(held["times"].iloc[0], "<u4")
     corpus = np.repeat(words["corpus"].to_numpy(), np.frombuffer(held["uses"].iloc[0], "<u4"))
-    size = int(postings["doc"].max()) + 1
-    known = np.bincount(postings["doc"], postings["times"] * (corpus > 0), size).astype(np.int64)
-    logs = np.bincount(postings["doc"], postings["times"] * np.log10(corpus + 0.5), size)
+    size = int(doc.max()) + 1
+    known = np.bincount(doc, times * (corpus > 0), size).astype(np.int64)
+    logs = np.bincount(doc, times * np.log10(corpus + 0.5), size)
     new = int((words["is_first"] & (words["corpus"] > 0)).sum())
     return pd.DataFrame({"block": key[0], "place": np.arange(-1, size, dtype=np.int32), "known": [new, *known], "logs": [0.0, *logs]})
 
@@ -239,15 +216,18 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, id_column: s
     """
     limit_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), (fold(id_column, folds) == held_out).alias("held_out"))
-    arcs = frequent_arcs(written(count_grams(rows.where(~F.col("held_out"))), "grams"))
-    found = written(blocks(rows, arcs), "blocks")
+    found = written(blocks(rows), "blocks")
+    grams = found.where("gram is not null").select("part", "gram", "n")
+    logs = grams.select("part", "gram").join(path_logs(grams), "gram")
+    streamed = found.where("stream is not null").select(F.col("part").alias("of_part"), "block", "stream", "at")
+    scores = logs.groupBy("part").cogroup(streamed.groupBy("of_part")).applyInPandas(_read, "block long, place int, score double")
     of_word = Window.partitionBy("word")
     words = found.where("word is not null").select("block", "word", F.sum("n").over(of_word).alias("corpus"), (F.min("block").over(of_word) == F.col("block")).alias("is_first"))
-    postings = found.where("postings is not null").select("block", "postings", "uses")
-    sums = written(words.groupBy("block").cogroup(postings.groupBy("block")).applyInPandas(_gather, "block long, place int, known long, logs double"), "word-sums")
-    texts = found.where("place is not null")
+    postings = found.where("postings is not null").select("block", "postings", "times", "uses")
+    sums = written_once(words.groupBy("block").cogroup(postings.groupBy("block")).applyInPandas(_gather, "block long, place int, known long, logs double"), "word-sums")
+    texts = found.where("place is not null").select("block", "place", "n", "held_out", "id")
     train = texts.where(~F.col("held_out")).agg(F.sum("n")).first()[0] or 0
     distinct = sums.where("place = -1").agg(F.sum("known")).first()[0] or 0
     below = float(np.log10(train + 0.5 * (distinct + 1)))
-    scored = texts.join(sums, ["block", "place"])
+    scored = texts.join(sums, ["block", "place"]).join(scores, ["block", "place"])
     return scored.select(F.col("id").alias(id_column), "held_out", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(train).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n") * below).alias("base_score"), "score")

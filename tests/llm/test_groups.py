@@ -100,24 +100,46 @@ def test_language_model_scores(spark):
         assert r.score < 0
 
 
-def test_automaton_is_a_distribution_and_spans_change_nothing():
+def path_chance(counts: Counter, gram: bytes) -> float:
+    """The chance of the last character of ``gram`` by the model's definition, from counts of all n-grams at full size."""
+    weights = [counts]
+    for _ in range(len(gram) - 1):
+        weights.append(Counter(g[1:] for g in weights[-1]))
+    chance = 1 / 256
+    for size, weight in enumerate(reversed(weights), 1):
+        arcs = {g: n for g, n in weight.items() if g[:-1] == gram[-size:-1]}
+        if arcs:
+            less = {g: lm_score.DISCOUNTS[min(n, 3) - 1] for g, n in arcs.items()}
+            own = arcs.get(gram[-size:], 0) - less.get(gram[-size:], 0)
+            chance = (own + sum(less.values()) * chance) / sum(arcs.values())
+    return chance
+
+
+def test_paths_are_a_distribution(spark):
     texts = [b"abra cadabra abra", b"cad", b""] * 3 + [b"abra " * 300]
-    stream, at = lm_score.streams([t.split() for t in texts])
-    grams, n = np.unique(lm_score.gram_codes(stream, at), return_counts=True)
-    size, gram, weight = [], [], []
-    held = n
-    for k in range(lm_score.ORDER, 0, -1):
-        size += [k] * len(grams)
-        gram += grams.astype(np.int64).tolist()
-        weight += held.tolist()
-        grams, held = np.unique(grams & np.uint64((1 << 8 * (k - 1)) - 1), return_counts=True)
-    machine = lm_score.Automaton(np.array(size), np.array(gram), np.array(weight))
-    chances = 10.0 ** machine.table["log"].reshape(-1, machine.width)
-    unseen = 256 - (machine.width - 1)
-    assert np.allclose(chances[:, :-1].sum(1) + unseen * chances[:, -1], 1, atol=1e-4)
-    together = machine.scores(stream, at)
-    apart = [machine.scores(*lm_score.streams([t.split()]))[0] for t in texts]
-    assert np.allclose(together, apart)
+    codes, starts, docs = lm_score.gram_uses(*lm_score.streams([t.split() for t in texts]))
+    counts = dict(zip(codes.tolist(), np.diff(np.append(starts, len(docs))).tolist()))
+    contexts = {g >> 8 for g in counts} | {int.from_bytes(b"zabra"), int.from_bytes(b"zzzzz")}
+    grams = [(c << 8 | last, counts.get(c << 8 | last, 0)) for c in contexts for last in range(256)]
+    found = {r.gram: 10**r.log for r in lm_score.path_logs(spark.createDataFrame(grams, "gram long, n long")).collect()}
+    assert len(found) == len(grams)
+    for c in contexts:
+        assert abs(sum(found[c << 8 | last] for last in range(256)) - 1) < 1e-9
+
+
+def test_scores_use_rare_contexts_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "PART_BYTES", 1 << 16)
+    rng = np.random.default_rng(6)
+    common = [" ".join(rng.choice(["stone", "rain", "wind", "sand"], 500)) for _ in range(600)]
+    texts = common + ["quixotry vexes"] * 2 + ["quixotry", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in lm_score.score_texts(docs).collect()}
+    assert len(found) == len(texts)
+    grams = lambda text: [s[i : i + lm_score.ORDER] for s in [b"\n" * (lm_score.ORDER - 1) + b" ".join([*(text or "").encode().split(), b"\n"])] for i in range(len(s) - lm_score.ORDER + 1)]
+    counts = Counter(g for i, t in enumerate(texts) if not found[i].held_out for g in grams(t))
+    for i in (0, *range(600, len(texts))):
+        chances = {g: path_chance(counts, g) for g in set(grams(texts[i]))}
+        assert abs(found[i].score - sum(np.log10(chances[g]) for g in grams(texts[i]))) < 1e-6
 
 
 def test_embedding_links_against_brute_force(spark):
