@@ -89,7 +89,7 @@ def _links(cosine: float, recall: float):
                     at += width * len(ids)
                 graph = Graph(exact.astype(np.float32), layers, row["entry"])
                 linked = np.zeros((len(other_ids), len(ids)), bool)
-                for asked, found in audited(graph, other.astype(np.float32), cosine - 1e-4, recall):
+                for asked, found in audited(graph, other.astype(np.float32), cosine - 1e-4, recall, own=row["shard"] == row["shard2"]):
                     linked[asked, found] = np.einsum("ij,ij->i", other[asked], exact[found]) >= cosine
                 if row["shard"] == row["shard2"]:  # whichever end found a pair
                     linked |= linked.T

@@ -180,10 +180,38 @@ def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> Iterat
             yield np.full(len(nodes), a + i), nodes
 
 
-def audited(graph: Graph, queries: np.ndarray, least: float, recall: float, beam: int = 16, asked: int = 256, seed: int = 9) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``within``, with a beam doubled until the pairs of up to ``asked`` random queries are found as by comparing all."""
-    sample = np.random.default_rng(seed).permutation(len(queries))[:asked]
-    truth = int((queries[sample] @ graph.vectors.T >= least).sum())
-    while beam < len(graph.vectors) and truth and sum(len(nodes) for _, nodes in within(graph, queries[sample], least, beam)) < recall * truth:
+def beside(vectors: np.ndarray, least: float, count: int, rng: np.random.Generator) -> np.ndarray:
+    """Queries that each have a cosine just above ``least`` with one of ``vectors``."""
+    near = vectors[rng.integers(len(vectors), size=count)]
+    aside = rng.standard_normal(near.shape).astype(near.dtype)
+    aside -= np.einsum("ij,ij->i", aside, near)[:, None] * near
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
+    cosine = least + 0.02 * (1 - least)
+    return (cosine * near + np.sqrt(1 - cosine**2) * aside).astype(near.dtype)
+
+
+def audited(graph: Graph, queries: np.ndarray, least: float, recall: float, own: bool = False, beam: int = 16, asked: int = 256, seed: int = 9) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``within``, with a beam doubled until ``asked`` queries find, on average, the share ``recall`` of their links.
+
+    Random queries that link to something are asked, and as many made-up ones as
+    are missing.  Each counts alike, so large groups don't hide lost single pairs.
+    With ``own``, the queries are the graph's vectors, and finding itself is no link.
+    """
+    rng = np.random.default_rng(seed)
+    sample = rng.permutation(len(queries))[:asked]
+    near = queries[sample] @ graph.vectors.T >= least
+    if own:
+        near[np.arange(len(sample)), sample] = False
+    linked = near.any(1)
+    made = beside(graph.vectors, least, asked - int(linked.sum()), rng)
+    tests, truth = np.concatenate([queries[sample[linked]], made]), np.concatenate([near[linked], made @ graph.vectors.T >= least])
+
+    def found(beam: int) -> float:
+        hits = np.zeros(len(tests))
+        for query, nodes in within(graph, tests, least, beam):
+            hits[query[0]] = truth[query[0], nodes].sum()
+        return float((hits / np.maximum(truth.sum(1), 1)).mean())
+
+    while beam < len(graph.vectors) and found(beam) < recall:
         beam *= 2
     return within(graph, queries, least, min(beam, len(graph.vectors)))

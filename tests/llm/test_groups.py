@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
-from flightlake.llm import embedding_dedup, lm_score, mixing, simhash
+from flightlake.llm import embedding_dedup, lm_score, mixing, simhash, small_world
 from flightlake.llm.components import components, stars
 
 
@@ -142,6 +142,17 @@ def test_scores_use_rare_contexts_in_a_large_corpus(spark, monkeypatch):
         assert abs(found[i].score - sum(np.log10(chances[g]) for g in grams(texts[i]))) < 1e-6
 
 
+def test_rare_links_between_shards_are_audited():
+    rng = np.random.default_rng(8)
+    unit = lambda x: (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    vectors, queries = unit(rng.standard_normal((500, 16))), unit(rng.standard_normal((2000, 16)))
+    ring = np.column_stack([np.roll(np.arange(500), 1), np.roll(np.arange(500), -1)])  # hard to search with a small beam
+    twins = np.random.default_rng(9).permutation(2000)[256:276]  # not among the queries that the audit draws
+    queries[twins] = vectors[100:120]
+    found = small_world.audited(small_world.Graph(vectors, [ring], 0), queries, 0.93, 0.98)
+    assert {(int(q), int(n)) for qs, ns in found for q, n in zip(qs, ns)} >= set(zip(twins.tolist(), range(100, 120)))
+
+
 def test_embedding_links_against_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((60, 16))
