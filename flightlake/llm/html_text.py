@@ -31,6 +31,8 @@ ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is never text of the page.
 UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe", "object", "button"}
+#: Of these, the elements whose content has no markup: only their own closing tag ends them.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "title", "textarea", "iframe")}
 BLOCKS = set("html body div p article main section nav header footer aside form ul ol li dl dt dd table thead tbody tfoot tr td th h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption address details summary fieldset hr".split())
 EMPTY = {"hr"}
 #: A start tag that ends an open element of these kinds.
@@ -83,11 +85,15 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             blocks.append((top, joined))
         text.clear()
 
-    for match in TAG.finditer(page):
+    while match := TAG.search(page, at):
         if match.start() > at and not skipped:
             text.append((page[at : match.start()], links > 0))
         at = match.end()
         tag = (match[2] or "").lower()
+        if tag in RAW and not match[1] and not match[3].endswith("/"):
+            end = RAW[tag].search(page, at)
+            at = end.end() if end else len(page)
+            continue
         if skipped:
             if match[1] and tag == skipped:
                 skipped = ""

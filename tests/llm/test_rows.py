@@ -117,6 +117,13 @@ def test_page_text():
     assert html_text.main_texts([page, None, "", "<p", "<article><p>cut off here, in the middle of a"], forest)[:3] == ["A title\n\nOne & two, three four five six seven.\n\nSecond block, with more words in it.", "", ""]
 
 
+def test_scripts_that_compare_do_not_hide_the_article():
+    article = "<article><h1>A title</h1><p>One two, three four five six seven eight.</p><p>Second block, with more words in it.</p></article>"
+    script = "<script>for(var i=0;i<n;i++){f(i)}</script>"
+    _, blocks = html_text.parse(f"<body>{script}{article}<svg>{script}</svg><p>Last</p></body>")
+    assert [text for _, text in blocks] == ["A title", "One two, three four five six seven eight.", "Second block, with more words in it.", "Last"]
+
+
 def test_page_text_of_unseen_layouts():
     forest, rng = html_text.trained(), np.random.default_rng(77)
     right = total = 0
