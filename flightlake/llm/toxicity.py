@@ -31,11 +31,13 @@ SCENES = {
     "report": "said says called wrote quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió",
 }
 SYMBOLS = ["insult", *SCENES, "end"]
-#: A word with its punctuation, cut into the word and what follows it.
-WORD = re.compile(r"\W*([^\W\d_]*(?:'[^\W\d_]+)?)[^.;:!?,|]*([.;:!?,|]?)")
+#: The words and clause ends in a piece of text without white space.
+WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|[.;:!?]")
 LETTERS = re.compile(r"[^\W\d_]{3,}")
 STEM = range(3, 11)
 KEPT_WORDS = 200_000
+#: Longer pieces, such as texts written without spaces, are read anew each time.
+KEPT_LENGTH = 100
 
 Machine = dict[tuple[int, str], tuple[int, bool]]
 
@@ -61,7 +63,7 @@ GRAMMAR = compose([marker("target"), marker("negation"), marker("report")])
 
 
 class Lexicon(dict):
-    """From a word as it stands in a text to its symbols and weight; learns each word when first asked."""
+    """From a piece of text without white space to the symbols and weights of its words; learns each piece when first asked."""
 
     def __init__(self, stems: dict[str, float]) -> None:
         super().__init__()
@@ -69,14 +71,21 @@ class Lexicon(dict):
         self.scenes = {word: name for name, words in SCENES.items() for word in words.split()}
 
     def __missing__(self, token: str) -> tuple[tuple[str, float], ...]:
-        word, stop = WORD.match(token).groups()
-        weight = max((self.stems.get(word[:n], 0.0) for n in STEM if n <= len(word)), default=0.0)
-        found = (("insult", weight),) if weight else ((self.scenes[word], 1.0),) if word in self.scenes else ()
-        if stop and stop not in ",|":
-            found += (("end", 0.0),)
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[token] = found
+        symbols = []
+        for whole in WORD.findall(token):
+            for word in (whole,) if whole in self.scenes else whole.split("'"):
+                weight = max((self.stems.get(word[:n], 0.0) for n in STEM if n <= len(word)), default=0.0)
+                if weight:
+                    symbols.append(("insult", weight))
+                elif word in self.scenes:
+                    symbols.append((self.scenes[word], 1.0))
+                elif word in ".;:!?":
+                    symbols.append(("end", 0.0))
+        found = tuple(symbols)
+        if len(token) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[token] = found
         return found
 
 

@@ -97,6 +97,14 @@ def test_toxicity_learns_stems_and_marks_clauses(spark):
     assert (plain, negated, reported) == (0, 2, 4)
 
 
+def test_toxicity_reads_every_word_between_spaces():
+    lexicon = toxicity.Lexicon({"gro": 2.0})  # "grolf" is an insult invented for the test
+    for text in ("total/grolf", "end.Grolf", "_grolf_", "l'grolf", "(a)grolf"):
+        assert toxicity.clause_marks(text, lexicon)[0] == 2, text
+    assert toxicity.clause_marks("you,grolf", lexicon)[1] == 2
+    assert toxicity.clause_marks("isn't,grolf", lexicon)[2] == 2
+
+
 def test_tokens_equal_the_tokenizers_library(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
