@@ -24,7 +24,7 @@ from flightlake.plans.training import (
     Bundle,
     DURATION_MODEL,
     ModelSettings,
-    fit_classifier,
+    fit_classifiers,
     fit_duration_model,
     load_bundle,
     new_version,
@@ -148,15 +148,16 @@ def train_models(spark: SparkSession, features: DataFrame, out_dir: str, model_n
                     "test_rows": data.counts.get("test", 0), **data.split_dates}
             run_log.append_one({**base, **record})
 
-    for name in names:
-        started = now()
+    started = now()
+    for name, trained in fit_classifiers(data, names, settings, seed).items():
         try:
-            trained = fit_classifier(data, name, settings, seed)
+            if isinstance(trained, Exception):
+                raise trained
             path = save_bundle(spark, root, version, name, trained.model,
                                {"threshold": trained.threshold, "metrics": trained.metrics, "lineage": lineage})
             results.append({"model_name": name, "status": "completed", "threshold": trained.threshold,
                             "path": path, "model": trained.model if keep_models else None, **trained.metrics})
-            log({"started_at": started, "finished_at": now(), "status": "completed", "model_name": name,
+            log({"started_at": trained.started_at, "finished_at": trained.finished_at, "status": "completed", "model_name": name,
                  "threshold": trained.threshold, "metrics_json": _json(trained.metrics), "artifact_path": path})
         except Exception as error:
             results.append({"model_name": name, "status": "failed", "error": error_summary(error)})

@@ -11,11 +11,13 @@ saved under the run id and model name.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -34,6 +36,8 @@ DURATION_MODEL = "duration_regressor"
 MIN_DELAYED_TRAIN_ROWS = 30
 #: Training rows in a partition of the vector table, about.
 ROWS_PER_PART = 250_000
+#: Partitions of a small vector table.  One task a stage would leave the cores idle; more would cost more to start than they save.
+LEAST_PARTS = 4
 
 
 @dataclass
@@ -50,6 +54,8 @@ class ModelSettings:
     boosted_rate: float = 0.08
     boosted_depth: int = 6
     boosted_sampling: float = 0.9
+    # A leaf of fewer flights fits their noise; over hundreds of rounds that adds up.
+    boosted_leaf_rows: int = 10
     regressor_trees: int = 200
     regressor_depth: int = 8
     max_bins: int = 32
@@ -96,7 +102,7 @@ def prepare_training(features: DataFrame, max_rows: int = 0, seed: int = 42, app
         *IDENTITY, "split", F.col("is_delayed").cast("double").alias("label"), "arrival_delay_minutes", "features"
     )
     # Trees sample rows by partition and place, so both must follow from the rows alone for a refit to give the same model.
-    parts = max(8, -(-prep.train_rows // ROWS_PER_PART))
+    parts = max(LEAST_PARTS, -(-prep.train_rows // ROWS_PER_PART))
     vectors = vectors.repartition(parts, *IDENTITY).sortWithinPartitions(*IDENTITY).persist(StorageLevel.MEMORY_AND_DISK)
     summary = {r["split"]: r for r in split_summary(vectors).collect()}
     counts = {k: r["rows"] for k, r in summary.items()}
@@ -133,6 +139,7 @@ def estimator(name: str, settings: ModelSettings, seed: int, n_train: int):
         return GBTClassifier(featuresCol="features", labelCol="label", lossType="logistic",
                              maxIter=settings.boosted_rounds, stepSize=settings.boosted_rate,
                              maxDepth=settings.boosted_depth, subsamplingRate=settings.boosted_sampling,
+                             minInstancesPerNode=settings.boosted_leaf_rows,
                              featureSubsetStrategy=str(settings.boosted_sampling), maxBins=settings.max_bins,
                              maxMemoryInMB=settings.max_memory_mb, seed=seed)
     raise ValueError(f"unknown classifier: {name}")
@@ -147,10 +154,13 @@ class TrainedModel:
     threshold: float | None
     metrics: dict
     counts: dict
+    started_at: dt.datetime
+    finished_at: dt.datetime
 
 
 def fit_classifier(data: TrainingData, name: str, settings: ModelSettings | None = None, seed: int = 42) -> TrainedModel:
     """Fit one classifier on train, choose its threshold on validation, measure on test."""
+    started = now()
     settings = settings or ModelSettings()
     rows = data.vectors
     extra = []
@@ -169,7 +179,26 @@ def fit_classifier(data: TrainingData, name: str, settings: ModelSettings | None
     test = scored.filter(F.col("split") == "test")
     metrics = ev.confusion(test, [], F.lit(threshold), score="_p", label="label").first().asDict()
     metrics["roc_auc"] = ev.roc_auc(test, [], score="_p", label="label").first()["roc_auc"]
-    return TrainedModel(name, PipelineModel([data.encoder, *extra, fitted]), threshold, metrics, dict(data.counts))
+    return TrainedModel(name, PipelineModel([data.encoder, *extra, fitted]), threshold, metrics, dict(data.counts), started, now())
+
+
+def fit_classifiers(data: TrainingData, names: list[str], settings: ModelSettings | None = None, seed: int = 42) -> dict[str, TrainedModel | Exception]:
+    """Fit several classifiers at the same time; one that fails gives its error and stops no other.
+
+    Boosting runs thousands of short jobs one after another, which leave most
+    executors idle; the other models fill them.
+    """
+    spark = data.vectors.sparkSession
+
+    def fit(name: str) -> TrainedModel | Exception:
+        try:
+            return fit_classifier(data, name, settings, seed)
+        except Exception as error:
+            return error
+
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(fit), name) for name in names}
+        return {name: job.result() for name, job in running.items()}
 
 
 def fit_duration_model(data: TrainingData, settings: ModelSettings | None = None, seed: int = 42) -> dict:
