@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, embedding_dedup, html_text, language, lm_score, mixing, quality, simhash, toxicity
+from flightlake.llm import bpe, centroids, embedding_dedup, html_text, language, lexical, lm_score, mixing, quality, sharding, simhash, toxicity
 from flightlake.session import table_path
 
 
@@ -69,3 +69,19 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings within each label."""
     return embedding_dedup.link_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, with distances and the digest of its centroid."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find leaked passages."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of even bytes for all documents, with equal texts together; a ninth shard would move rows freely, so none is told."""
+    found = sharding.shard_documents(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
