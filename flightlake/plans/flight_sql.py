@@ -90,22 +90,31 @@ SELECT {q.IDENTITY_SQL},
 FROM ({q.curated()}) AS c"""
 
 
-def _history_cols(prefix: str, partition: str) -> str:
-    frame = f"OVER (PARTITION BY {partition} ORDER BY flight_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"
-    return (
-        f"coalesce(count(is_delayed) {frame}, 0) AS {prefix}flights, "
-        f"avg(CAST(is_delayed AS DOUBLE)) {frame} AS {prefix}delay_rate, "
-        f"avg(CASE WHEN is_delayed = 1 THEN arrival_delay_minutes END) {frame} AS {prefix}avg_delay"
-    )
-
-
-HISTORY_FEATURES_SQL = f"""
-SELECT {q.IDENTITY_SQL}, {_history_cols('hist_carrier_', 'carrier')}, {_history_cols('hist_route_', 'origin, destination')},
-  {_history_cols('hist_origin_', 'origin')}, {_history_cols('hist_dest_', 'destination')}
-FROM ({q.curated()}) AS c"""
-
-ROUTE_HISTORY_SQL = f"""
-SELECT {q.IDENTITY_SQL}, {_history_cols('hist_route_', 'origin, destination')} FROM ({q.curated()}) AS c"""
+def _history(groups: dict[str, str]) -> str:
+    """Flights with totals of strictly earlier dates, as sums per day and a join; ``groups`` has key columns by prefix."""
+    tables, joins, columns = [f"c AS ({q.curated()})"], [], []
+    for prefix, keys in groups.items():
+        same = " AND ".join(f"late.{k} = early.{k}" for k in keys.split(", "))
+        tables.append(
+            f"{prefix}days AS (SELECT {keys}, flight_date, count(is_delayed) AS labelled, sum(is_delayed) AS delayed, "
+            f"sum(arrival_delay_minutes) FILTER (WHERE is_delayed = 1) AS minutes, "
+            f"count(arrival_delay_minutes) FILTER (WHERE is_delayed = 1) AS timed FROM c GROUP BY {keys}, flight_date)"
+        )
+        tables.append(
+            f"{prefix}past AS (SELECT {', '.join('late.' + k for k in keys.split(', '))}, late.flight_date, "
+            f"CAST(coalesce(sum(early.labelled), 0) AS BIGINT) AS {prefix}flights, "
+            f"sum(early.delayed) / nullif(sum(early.labelled), 0) AS {prefix}delay_rate, "
+            f"sum(early.minutes) / nullif(sum(early.timed), 0) AS {prefix}avg_delay "
+            f"FROM {prefix}days AS late LEFT JOIN {prefix}days AS early ON {same} AND early.flight_date < late.flight_date GROUP BY ALL)"
+        )
+        joins.append(f"JOIN {prefix}past USING ({keys}, flight_date)")
+        columns += [f"{prefix}flights", f"{prefix}delay_rate", f"{prefix}avg_delay"]
+    return f"WITH {', '.join(tables)} SELECT {q.IDENTITY_SQL}, {', '.join(columns)} FROM c {' '.join(joins)}"
+
+
+HISTORY_FEATURES_SQL = _history({"hist_carrier_": "carrier", "hist_route_": "origin, destination", "hist_origin_": "origin", "hist_dest_": "destination"})
+
+ROUTE_HISTORY_SQL = _history({"hist_route_": "origin, destination"})
 
 DAILY_OUTCOMES_SQL = f"""
 WITH c AS ({q.curated()}),
