@@ -23,23 +23,25 @@ from flightlake.schema import PREDICTION_LEAD_MINUTES, WEATHER_MEASURES
 _HOUR_US = 3_600_000_000
 
 
-def best_observations(weather: DataFrame) -> DataFrame:
+def best_observations(weather: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One observation per (airport, date, timestamp): among equal timestamps
-    the smallest temperature, then wind, precipitation, visibility, NULLs last."""
+    the smallest temperature, then wind, precipitation, visibility, NULLs last.
+    ``carry`` columns have the smallest value among reports with these measures."""
+    carry = carry or []
     obs = weather.filter(
         F.col("airport").isNotNull() & F.col("observation_date").isNotNull() & F.col("observation_timestamp").isNotNull()
     )
     fields = []
-    for i, m in enumerate(WEATHER_MEASURES):
+    for i, m in enumerate([*WEATHER_MEASURES, *carry]):
         fields += [F.col(m).isNull().alias(f"_n{i}"), F.col(m).alias(m)]
     picked = obs.groupBy("airport", "observation_date", "observation_timestamp").agg(F.min(F.struct(*fields)).alias("_m"))
-    return picked.select("airport", "observation_date", "observation_timestamp", *[F.col(f"_m.{m}").alias(m) for m in WEATHER_MEASURES])
+    return picked.select("airport", "observation_date", "observation_timestamp", *[F.col(f"_m.{m}").alias(m) for m in [*WEATHER_MEASURES, *carry]])
 
 
-def observation_intervals(weather: DataFrame, lead_minutes: int = PREDICTION_LEAD_MINUTES) -> DataFrame:
+def observation_intervals(weather: DataFrame, lead_minutes: int = PREDICTION_LEAD_MINUTES, carry: list[str] | None = None) -> DataFrame:
     """Validity intervals of observations, exploded into the hour buckets of the
     cutoff range [date - lead, date - lead + 24h) that each interval overlaps."""
-    best = best_observations(weather)
+    best = best_observations(weather, carry)
     w = Window.partitionBy("airport", "observation_date").orderBy("observation_timestamp")
     nxt = F.lead("observation_timestamp").over(w)
     with_next = best.withColumn("_next", nxt)
@@ -57,6 +59,7 @@ def observation_intervals(weather: DataFrame, lead_minutes: int = PREDICTION_LEA
         "observation_timestamp",
         "_next",
         *WEATHER_MEASURES,
+        *(carry or []),
         F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("_bucket"),
     )
 
@@ -68,17 +71,19 @@ def weather_asof(
     date: str = "flight_date",
     dep_minute: str = "sched_dep_minute",
     lead_minutes: int = PREDICTION_LEAD_MINUTES,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Flights plus ``cutoff_ts``, ``weather_observation_ts`` and the four
     ``weather_`` measures of the chosen observation (all NULL when none
-    qualifies).  Every flight row is kept exactly once."""
-    intervals = observation_intervals(weather, lead_minutes).select(
+    qualifies), and its ``carry`` columns with the same prefix.  Every flight
+    row is kept exactly once."""
+    intervals = observation_intervals(weather, lead_minutes, carry).select(
         F.col("airport").alias("_airport"),
         F.col("observation_date").alias("_date"),
         F.col("_bucket"),
         F.col("observation_timestamp").alias("weather_observation_ts"),
         F.col("_next"),
-        *[F.col(m).alias("weather_" + m) for m in WEATHER_MEASURES],
+        *[F.col(m).alias("weather_" + m) for m in [*WEATHER_MEASURES, *(carry or [])]],
     )
     left = flights.withColumns(
         {

@@ -28,7 +28,7 @@ def _nulls_last(cols: list[str]) -> list[Column]:
 
 
 def survivor_groups(lines: DataFrame, latest: bool = False, carry: list[str] | None = None,
-                    accepted: Column | None = None) -> DataFrame:
+                    accepted: Column | None = None, within: list[str] | None = None) -> DataFrame:
     """Per identity: the survivor struct ``_s`` (NULL when no line of the
     identity may survive), ``_lines`` (all lines) and ``_accepted`` (lines
     that may survive).  See pick_survivors for the order."""
@@ -42,7 +42,7 @@ def survivor_groups(lines: DataFrame, latest: bool = False, carry: list[str] | N
         *[F.col(c).alias(f"_c_{c}") for c in VALUE_COLUMNS + carry],
     )
     ok = accepted if accepted is not None else F.lit(True)
-    return lines.groupBy(*IDENTITY).agg(
+    return lines.groupBy(*IDENTITY, *(within or [])).agg(
         F.min(F.when(ok, key)).alias("_s"),
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(ok).alias("_accepted"),
@@ -57,7 +57,7 @@ def survivors_of(groups: DataFrame, carry: list[str] | None = None) -> DataFrame
 
 
 def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | None = None,
-                   accepted: Column | None = None) -> DataFrame:
+                   accepted: Column | None = None, within: list[str] | None = None) -> DataFrame:
     """One line per identity: earliest (or latest) ``loaded_at``, then the
     smallest values column by column in output order, NULLs last, then the
     smallest ``load_id``.
@@ -67,9 +67,10 @@ def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | No
     ``accepted`` optionally marks the lines that may survive; the others are
     ignored inside the aggregate rather than filtered out beforehand, so the
     parse that decides acceptance is not pushed below the aggregate's input
-    and evaluated twice.
+    and evaluated twice.  ``within`` names columns, such as that of the
+    delivery, for each value of which a flight has a survivor of its own.
     """
-    return survivors_of(survivor_groups(lines, latest, carry, accepted), carry)
+    return survivors_of(survivor_groups(lines, latest, carry, accepted, within), carry)
 
 
 def label_flights(flights: DataFrame) -> DataFrame:

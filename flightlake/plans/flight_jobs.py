@@ -16,6 +16,7 @@ from flightlake.operators.counts import ingest_counts as count_balance
 from flightlake.operators.history import daily_outcomes as daily_outcome_rows
 from flightlake.operators.history import history_features as add_history
 from flightlake.operators.validate import REASON, line_values, quarantined_lines
+from flightlake.plans.deliveries import DeliveryTable
 from flightlake.plans.ingest import run_ingest
 from flightlake.plans.tables import curated, curated_table, flight_records, load, tagged_records
 from flightlake.schema import CURATED_SCHEMA, HISTORY_GROUPS, IDENTITY
@@ -412,8 +413,14 @@ def refresh_flight_months(spark: SparkSession, data_dir: str, cutoff: str = REFR
 
 
 def merge_flight_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every delivery in load order; a later delivery of a flight wins."""
-    from flightlake.plans.maintenance import merge_deliveries
+    """Add every delivery to a flight table in load order; a later delivery of a flight wins."""
+    table = DeliveryTable(spark, f"{new_run_dir(spark, 'merge')}/flights")
+    table.add(flight_records(spark, data_dir))
+    return table.read()
 
-    out = new_run_dir(spark, "merge")
-    return merge_deliveries(spark, flight_records(spark, data_dir), f"{out}/curated", f"{out}/applied")
+
+def flight_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery changed in the flight table: one version per delivery."""
+    table = DeliveryTable(spark, f"{new_run_dir(spark, 'versions')}/flights")
+    table.add(flight_records(spark, data_dir))
+    return table.history()

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from flightlake.operators.counts import COUNT_COLUMNS, ingest_counts
 from flightlake.operators.dedup import curated_flights
 from flightlake.operators.validate import REASON, line_values, quarantined_lines, tag_lines
-from flightlake.schema import CURATED_SCHEMA
+from flightlake.schema import CURATED_SCHEMA, WEATHER_SCHEMA
 from flightlake.session import new_run_dir
 from flightlake.sources.lake import NULL_MARK, read_table, write_csv, write_partitioned
 from flightlake.sources.logs import AppendLog, error_summary, now
 from flightlake.sources.raw import read_raw
+from flightlake.sources.versions import replace_table
 
 DELIVERY_COLUMNS = ["load_id", "loaded_at"]
 
@@ -84,7 +85,11 @@ def run_ingest(
     build_features: bool = True,
     engine: str = "spark",
 ) -> IngestResult:
-    """Ingest one flight source into ``out_dir`` (curated/, quarantine/, weather/, features/)."""
+    """Ingest one flight source into ``out_dir`` (curated/, quarantine/, weather/, features/).
+
+    Each table gets a new version, and readers of ``current_folder`` see the old
+    one until it is complete; the result names the new folders.
+    """
     started = now()
     curated_path = f"{out_dir}/curated"
     try:
@@ -101,19 +106,18 @@ def run_ingest(
         if counts["rows_quarantined"] > 0:
             result.quarantine_path = f"{out_dir}/quarantine/{source_type}/{staging.rsplit('/', 1)[-1]}"
             write_csv(quarantined_lines(tagged), result.quarantine_path, NULL_MARK)
-        write_partitioned(staged, curated_path, replace="all")
-        written = read_table(spark, curated_path, CURATED_SCHEMA)
+        result.curated_path = replace_table(spark, curated_path, lambda folder: write_partitioned(staged, folder))
+        written = read_table(spark, result.curated_path, CURATED_SCHEMA)
         weather = None
         if weather_source is not None:
             from flightlake.plans.features import ingest_weather_table
 
-            result.weather_path = f"{out_dir}/weather"
-            weather = ingest_weather_table(spark, weather_source, result.weather_path, source_format)
+            result.weather_path = replace_table(spark, f"{out_dir}/weather", lambda folder: ingest_weather_table(spark, weather_source, folder, source_format))
+            weather = read_table(spark, result.weather_path, WEATHER_SCHEMA)
         if build_features:
             from flightlake.plans.features import write_feature_table
 
-            result.features_path = f"{out_dir}/features"
-            write_feature_table(spark, written, weather, result.features_path)
+            result.features_path = replace_table(spark, f"{out_dir}/features", lambda folder: write_feature_table(spark, written, weather, folder))
     except Exception as error:
         if run_log is not None:
             run_log.append_one(

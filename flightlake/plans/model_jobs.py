@@ -125,14 +125,15 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_models(spark: SparkSession, features: DataFrame, out_dir: str, model_names: list[str] | None = None,
                  seed: int = 42, max_rows: int = 0, settings: ModelSettings | None = None,
                  run_log: AppendLog | None = None, dataset_source: str = "features",
-                 with_duration: bool = True, keep_models: bool = False) -> dict:
+                 with_duration: bool = True, keep_models: bool = False, version: str | None = None) -> dict:
     """The training entry point: fit preprocessing on train, each classifier
     (a failing one does not stop the others), optionally the minutes model;
     save every bundle under ``out_dir/models/<version>/<name>`` and log one
-    model-run row per attempted model.  No eligible rows is an error."""
+    model-run row per attempted model.  ``version`` adds to a session that
+    was published before.  No eligible rows is an error."""
     settings = settings or ModelSettings()
     names = list(CLASSIFIERS if model_names is None else model_names)
-    version = new_version()
+    version = version or new_version()
     root = f"{out_dir}/models"
     data = prepare_training(features, max_rows=max_rows, seed=seed)
     if data.rows_after_cap == 0:
@@ -200,8 +201,10 @@ def _run(spark: SparkSession, data_dir: str, names: list[str], with_duration: bo
     """Train and publish into the model home, where scoring looks for the newest version."""
     home = model_home(spark)
     log = model_runs_log(spark, f"{home}/model_runs", existing=load(spark, data_dir, "model_runs"))
+    # A minutes model that is trained alone belongs to the newest classifiers.
+    published = [p["version"] for name in CLASSIFIERS if not names and (p := latest_published(spark, data_dir, [name]))]
     run = train_models(spark, feature_table(spark, data_dir), home, names, run_log=log, dataset_source=data_dir,
-                       with_duration=with_duration, keep_models=keep_models)
+                       with_duration=with_duration, keep_models=keep_models, version=max(published, default=None))
     return run, home
 
 
@@ -296,12 +299,12 @@ def model_home(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/model_home"
 
 
-def latest_published(spark: SparkSession, data_dir: str, names: list[str]) -> dict | None:
+def latest_published(spark: SparkSession, data_dir: str, names: list[str], home: str | None = None) -> dict | None:
     """The newest completed training session that published every named model
     for this dataset, from the model home's run log; None when there is none."""
     from flightlake.schema import MODEL_RUNS_SCHEMA
 
-    home = model_home(spark)
+    home = home or model_home(spark)
     runs = read_log(spark, f"{home}/model_runs", MODEL_RUNS_SCHEMA).filter(
         (F.col("status") == "completed") & (F.col("dataset_source") == F.lit(data_dir)) & F.col("model_name").isin(names)
     )
@@ -341,7 +344,7 @@ def score_flights_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_requests(spark, data_dir, run)
     path = f"{out}/scored"
     scored.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).drop("raw_probability")
+    return spark.read.parquet(path).drop("raw_probability", "raw_minutes_if_delayed")
 
 
 def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from flightlake.operators.weather import report_quality
 from flightlake.plans.features import ingest_weather_table, read_training_table, write_feature_table
 from flightlake.plans.ingest import run_ingest
 from flightlake.plans.tables import curated, flight_records, load, weather
-from flightlake.schema import HISTORY_COLUMNS, IDENTITY, WEATHER_FEATURES
+from flightlake.schema import HISTORY_COLUMNS, IDENTITY, NUMERIC_FEATURES, WEATHER_FEATURES
 from flightlake.session import new_run_dir
+from flightlake.sources.logs import etl_runs_log
 
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         out,
         "monthly_file",
         weather_source=load(spark, data_dir, "weather_reports"),
+        run_log=etl_runs_log(spark, f"{out}/etl_runs", existing=load(spark, data_dir, "etl_runs")),
         build_features=True,
     )
     from flightlake.schema import FEATURE_TABLE_SCHEMA
@@ -80,7 +82,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 #: What a training set is read with, besides the year and month of its folder.
 TRAINING_COLUMNS = [*IDENTITY, "sched_duration_minutes", "distance", "arrival_delay_minutes", "cancelled", "diverted", "is_delayed",
-                    *HISTORY_COLUMNS, *WEATHER_FEATURES]
+                    *[c for c in NUMERIC_FEATURES if c in HISTORY_COLUMNS], *WEATHER_FEATURES]
 
 
 def read_training_features(spark: SparkSession, data_dir: str, first_date: dt.date = dt.date(2025, 6, 15), last_date: dt.date = dt.date(2025, 9, 14)) -> DataFrame:

@@ -8,9 +8,15 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def in_few_files(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with the rows of one folder in few tasks; adaptive execution splits a large folder and joins small ones."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_partitioned(df: DataFrame, path: str, replace: str = "all") -> None:
     """Write ``df`` partitioned by year and month.
 
@@ -20,7 +26,8 @@ def write_partitioned(df: DataFrame, path: str, replace: str = "all") -> None:
     """
     mode = "static" if replace == "all" else "dynamic"
     (
-        df.write.mode("overwrite")
+        in_few_files(df, "year", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("year", "month")
         .parquet(path)

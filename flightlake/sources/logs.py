@@ -7,12 +7,14 @@ rows this library appended under its own path.  Appends never rewrite files.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlake.sources.lake import read_or_empty
+from flightlake.sources.versions import Marks
 from flightlake.schema import ERROR_SUMMARY_CHARS, ETL_RUNS_SCHEMA, MODEL_RUNS_SCHEMA
 
 
@@ -50,14 +52,17 @@ class AppendLog:
         return (top or 0) + 1
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows in the log's schema without rewriting existing files."""
+        """Append rows in the log's schema, in a folder of their own, so that jobs may append at the same time."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        rows.select(*cols).write.mode("append").parquet(self.path)
+        rows.select(*cols).write.parquet(f"{self.path}/append={uuid.uuid4().hex}")
 
     def append_one(self, record: dict) -> dict:
-        """Append one record with the next id; returns the record as written."""
+        """Append one record with the next id; returns the record as written.
+
+        The id is claimed first, so runs that end at the same time get different ones.
+        """
         record = dict(record)
-        record[self.id_column] = self.next_id()
+        record[self.id_column] = Marks(self.spark, f"{self.path}_ids").append({}, least=self.next_id())
         values = tuple(record.get(f.name) for f in self.schema.fields)
         self.append(self.spark.createDataFrame([values], self.schema))
         return record
