@@ -38,8 +38,8 @@ def survivor_groups(lines: DataFrame, latest: bool = False, carry: list[str] | N
     key = F.struct(
         first.alias("_t"),
         *_nulls_last(VALUE_COLUMNS),
-        F.col("load_id").alias("_load"),
         *[F.col(c).alias(f"_c_{c}") for c in VALUE_COLUMNS + carry],
+        F.col("load_id").alias("_load"),
     )
     ok = accepted if accepted is not None else F.lit(True)
     return lines.groupBy(*IDENTITY, *(within or [])).agg(
@@ -60,7 +60,7 @@ def pick_survivors(lines: DataFrame, latest: bool = False, carry: list[str] | No
                    accepted: Column | None = None, within: list[str] | None = None) -> DataFrame:
     """One line per identity: earliest (or latest) ``loaded_at``, then the
     smallest values column by column in output order, NULLs last, then the
-    smallest ``load_id``.
+    smallest ``carry`` columns, then the smallest ``load_id``.
 
     ``lines`` holds the identity, the typed values, ``loaded_at`` and
     ``load_id``.  ``carry`` names extra columns returned from the survivor.

@@ -4,10 +4,10 @@ threshold, regression errors and a binned AUC.
 Exact AUC and threshold search need, for every distinct score, how many
 positives and negatives score lower.  A global prefix sum over an unpartitioned
 window would run in one task, so the plan is two-level: scores are first
-aggregated to distinct values (partial aggregation), cut into coarse buckets,
-bucket totals get offsets from a window over at most ``coarse + 1`` buckets per
-group, and each distinct score gets its in-bucket prefix from a window over its
-own bucket only.
+aggregated to distinct values (partial aggregation) and cut into buckets of
+about equal counts at approximate quantiles, so that close scores spread too.
+Bucket totals get offsets from a window over the buckets of a group, and each
+distinct score gets its in-bucket prefix from a window over its own bucket only.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.session import new_run_dir
+
 
 def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -36,17 +38,22 @@ def _ungrouped(df: DataFrame) -> DataFrame:
     return df.drop(_ALL) if _ALL in df.columns else df
 
 
-def score_counts(pairs: DataFrame, keys: list[str], score: str = "delay_probability", label: str = "is_delayed", coarse: int = 1000) -> DataFrame:
+def score_counts(pairs: DataFrame, keys: list[str], score: str = "delay_probability", label: str = "is_delayed", buckets: int = 256) -> DataFrame:
     """Per group and distinct score: pos, neg, and pos_below/neg_below (counts
     of positives and negatives with a strictly lower score)."""
     per_score = pairs.filter(F.col(label).isNotNull() & F.col(score).isNotNull()).groupBy(*keys, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
-    bucket = F.least(F.greatest(F.floor(F.col(score) * coarse), F.lit(0)), F.lit(coarse)).cast("int")
-    # Both branches below start from this one exchange, which Spark then reuses
-    # instead of recomputing the scored pairs for each branch.
-    per_score = per_score.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    # Stored, for the scored pairs behind it are dear and it is read three times.
+    spark = pairs.sparkSession
+    path = new_run_dir(spark, "scores")
+    per_score.write.parquet(path)
+    per_score = spark.read.schema(per_score.schema).parquet(path)
+    cuts = per_score.groupBy(*keys).agg(F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 100 * buckets).alias("_cuts"))
+    p, c = per_score.alias("p"), cuts.alias("c")
+    bucket = F.size(F.filter("_cuts", lambda cut: cut <= F.col(f"p.{score}")))
+    per_score = p.join(c, _on(p, c, keys)).select(*[p[k] for k in keys], p[score], "pos", "neg", bucket.alias("_bucket"))
     per_bucket = per_score.groupBy(*keys, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators import evaluation as ev
+from flightlake.operators.calibration import learn_corrections
 from flightlake.plans.tables import curated_table, load
+from flightlake.session import new_run_dir
 
 MODEL_KEYS = ["model_name", "model_version"]
 
@@ -54,6 +56,14 @@ def model_thresholds(runs: DataFrame) -> DataFrame:
     return pick.select(*MODEL_KEYS, F.col("_r.threshold").alias("run_threshold"))
 
 
+def calibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version, the true delay probability behind each logged score; stored by model for scoring to load."""
+    path = new_run_dir(spark, "calibration")
+    learn_corrections(pairs(spark, data_dir)).write.partitionBy(*MODEL_KEYS).parquet(path)
+    schema = "delay_probability double, n long, delayed long, calibrated_probability double, model_name string, model_version string"
+    return spark.read.schema(schema).parquet(path).select(*MODEL_KEYS, "delay_probability", "n", "delayed", "calibrated_probability")
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix and rates per logged model version at its threshold."""
     p = pairs(spark, data_dir)

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake import functions as fx
-from flightlake.operators.counts import counts_by_load
-from flightlake.operators.counts import ingest_counts as count_balance
+from flightlake.operators.connections import connection_counts
+from flightlake.operators.counts import counts_by_load, counts_of_lines
+from flightlake.operators.dedup import curated_flights
 from flightlake.operators.history import daily_outcomes as daily_outcome_rows
 from flightlake.operators.history import history_features as add_history
-from flightlake.operators.validate import REASON, line_values, quarantined_lines
+from flightlake.operators.validate import REASON, line_values, quarantined_lines, tag_lines
 from flightlake.plans.deliveries import DeliveryTable
-from flightlake.plans.ingest import run_ingest
+from flightlake.plans.ingest import DELIVERY_COLUMNS, run_ingest, with_delivery_columns
 from flightlake.plans.tables import curated, curated_table, flight_records, load, tagged_records
 from flightlake.schema import CURATED_SCHEMA, HISTORY_GROUPS, IDENTITY
 from flightlake.session import new_run_dir
@@ -83,8 +84,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training-mode ingest balance in one row."""
-    tagged = tagged_records(spark, data_dir, require_target=True)
-    return count_balance(tagged, curated(spark, data_dir, require_target=True))
+    return counts_of_lines(tagged_records(spark, data_dir, require_target=True))
 
 
 def ingest_counts_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,6 +381,27 @@ def export_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, EXPORT_SCHEMA)
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connecting airport and layover length: connections, and those that a late arrival would have missed."""
+    return connection_counts(curated_table(spark, data_dir))
+
+
+DELAY_CAUSES = ["carrier", "weather", "nas", "security", "late_aircraft"]
+
+
+def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, month and reported cause: minutes of delay, and the minutes that no cause explains."""
+    columns = [f"{cause}_delay" for cause in DELAY_CAUSES]
+    lines = with_delivery_columns(flight_records(spark, data_dir)).withColumns({c: F.coalesce(fx.parse_number(c), F.lit(0.0)) for c in columns})
+    values = line_values(tag_lines(lines), [*DELIVERY_COLUMNS, *columns])
+    late = curated_flights(values, carry=columns, accepted=F.col(REASON).isNull()).where("is_delayed = 1")
+    explained = sum((F.col(c) for c in columns), F.lit(0.0))
+    minutes = {**dict(zip(DELAY_CAUSES, map(F.col, columns))), "unexplained": F.col("arrival_delay_minutes") - explained}
+    sums = late.groupBy("carrier", "year", "month").agg(F.count("*").alias("delayed_flights"), *[F.sum(m).alias(f"{cause}_minutes") for cause, m in minutes.items()])
+    by_cause = F.explode(F.array(*[F.struct(F.lit(cause).alias("cause"), F.col(f"{cause}_minutes").alias("minutes")) for cause in minutes]))
+    return sums.withColumn("_c", by_cause).select("carrier", "year", "month", "_c.cause", "delayed_flights", "_c.minutes")
+
+
 # --------------------------------------------------------------- maintenance
 REFRESH_CUTOFF = "2025-12-01"
 
