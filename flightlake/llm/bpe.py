@@ -33,6 +33,8 @@ LONE_SPACE = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 UNEVEN_SPACE = re.compile(r" \s|\s |^ | \Z")
 #: Encoded words that a worker keeps before it starts afresh.
 KEPT_WORDS = 250_000
+#: Longer parts, such as texts written without spaces, are encoded anew each time.
+KEPT_LENGTH = 100
 
 
 def byte_of_character() -> dict[str, int]:
@@ -150,9 +152,11 @@ class BytePairCodec:
 
     def spaced(self, part: str) -> bytes:
         """Ids of a space and ``part``, kept for the next time."""
-        if len(self.cache) >= KEPT_WORDS:
-            self.cache.clear()
-        ids = self.cache[part] = self.packed(" " + part)
+        ids = self.packed(" " + part)
+        if len(part) <= KEPT_LENGTH:
+            if len(self.cache) >= KEPT_WORDS:
+                self.cache.clear()
+            self.cache[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from flightlake.session import new_run_dir
 
+#: Longer texts are left out of the samples that models learn from, which the driver holds whole.
+SAMPLE_BYTES = 1 << 17
 #: Text that one task hands to Python, or handles, at a time.
 BATCH_BYTES = 8 << 20
 
@@ -26,6 +28,14 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps neither repeat its work nor lose it."""
     spark = df.sparkSession

@@ -112,12 +112,12 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.
     ``cosine``.  ``n_links`` counts direct links, copies included;
     ``component_id`` is the smallest id reachable; ``kept`` marks the rows that
     stand for their component.  Vectors that are null, empty or zero, hold null
-    or non-finite numbers, or have no label link with nothing.  An empty table
-    gives an empty result.
+    or non-finite numbers, or have no label or no id link with nothing.  An
+    empty table gives an empty result.
     """
     limit_batches(vectors.sparkSession)
     vector = F.col("vector")
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0) & F.col("label").isNotNull()
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull()
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.col(label_column).cast("string").alias("label"))
     rows = rows.withColumn("label", F.when(F.coalesce(usable, F.lit(False)), F.concat_ws(":", F.size("vector"), "label")))
     rows = rows.withColumn("same", F.when(F.col("label").isNotNull(), F.struct("label", F.xxhash64("vector").alias("h"), F.hash("vector").alias("g"))))

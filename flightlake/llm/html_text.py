@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from flightlake.llm.boosting import Forest, boost
 from flightlake.llm.common import limit_batches, pieces
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is never text of the page.
 UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe", "object", "button"}
 #: Of these, the elements whose content has no markup: only their own closing tag ends them.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "title", "textarea", "iframe")}
+#: Of these, the elements that hold no blocks: a block ends them where their own closing tag is missing.
+INLINE = {"button", "select"}
 BLOCKS = set("html body div p article main section nav header footer aside form ul ol li dl dt dd table thead tbody tfoot tr td th h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption address details summary fieldset hr".split())
 EMPTY = {"hr"}
 #: A start tag that ends an open element of these kinds.
@@ -77,6 +79,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block nodes of a page in document order, and its text blocks, each with the node it lies in."""
     nodes, blocks, text = [Node("html", -1, 0, set())], [], []
     top, at, links, skipped = 0, 0, 0, ""
+    unclosed: set[str] = set()
 
     def close_block() -> None:
         joined = " ".join(html.unescape("".join(t for t, _ in text)).split()) if text else ""
@@ -97,12 +100,18 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if skipped:
             if match[1] and tag == skipped:
                 skipped = ""
-            continue
+            if not (skipped in INLINE and tag in BLOCKS):
+                continue
+            skipped = ""
         if not tag:
             continue
         if tag in UNSEEN:
-            if not match[1] and not match[3].endswith("/"):
-                skipped = tag
+            if not match[1] and not match[3].endswith("/") and tag not in unclosed:
+                # An element that nothing closes hides no more than its own tag.
+                if tag in INLINE or re.compile(f"</{tag}[\\s/>]", re.I).search(page, at):
+                    skipped = tag
+                else:
+                    unclosed.add(tag)
         elif tag == "a":
             links = 0 if match[1] else 1
         elif tag == "br":

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.common import bounded_sample, fold, text_bytes, with_results
+from flightlake.llm.common import SAMPLE_BYTES, bounded_sample, fold, text_bytes, unused, with_results
 from flightlake.llm.optimise import Adam, sigmoid
 
 #: Bytes that the network reads at a time.
@@ -131,7 +131,7 @@ def probabilities(network: Network, data: np.ndarray, at: np.ndarray) -> np.ndar
 def fitted(docs: DataFrame, folds: int, held_out: int, per_language: int, id_column: str, text_column: str, language_column: str) -> Network:
     """A network trained on about ``per_language`` texts of each language outside the held-out fold."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language"))
-    known = rows.where("text is not null").where(fold("id", folds) != held_out)
+    known = rows.where(F.octet_length("text") <= SAMPLE_BYTES).where(fold("id", folds) != held_out)
     sample = sorted((r.language, r.text) for r in bounded_sample(known, "language", "id", per_language).select("language", "text").collect())
     return train([t for _, t in sample], [x for x, _ in sample]) if sample else Network([UNKNOWN], {})
 
@@ -175,4 +175,5 @@ def keep_identified(docs: DataFrame, least: float = 0.35, folds: int = 3, held_o
     lettered = docs.where(has_letter(text_column))
     if not network.weights:
         return lettered
-    return with_results(lettered, text_column, "language_ string, language_score_ double", labeller(network)).where(F.col("language_score_") >= least).select(*docs.columns)
+    language, score = unused("language", docs), unused("score", docs)
+    return with_results(lettered, text_column, f"{language} string, {score} double", labeller(network)).where(F.col(score) >= least).select(*docs.columns)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.common import written
+from flightlake.llm.common import unused, written
 
 #: Times that the range in which a budget ends is split into 256.
 SPLITS = 3
@@ -88,6 +88,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     least half of it is taken.
     """
     taken = mix_sources(docs, weights, share, most, id_column, text_column, source_column)
-    copies = taken.where("size > 0").select(F.col(id_column).alias("mixed"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0").distinct()
-    rows = docs.join(copies, F.col(id_column).eqNullSafe(F.col("mixed")))
-    return rows.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy_")).select(*docs.columns)
+    copies = taken.groupBy(F.col(id_column).alias("id"), "source", "size").agg(F.max("taken").alias("taken")).where("size > 0")
+    copies = copies.select("id", "source", "size", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
+    # Rows that share an id are told apart by source and size.
+    held, wanted = docs.alias("held"), copies.alias("wanted")
+    same = F.col(f"held.{id_column}").eqNullSafe(F.col("wanted.id")) & F.col(f"held.{source_column}").eqNullSafe(F.col("wanted.source")) & (word_count(F.col(f"held.{text_column}")) == F.col("wanted.size"))
+    again = F.explode(F.array_repeat(F.lit(0), F.col("wanted.copies"))).alias(unused("again", docs))
+    return held.join(wanted, same).select(*[F.col(f"held.`{c}`") for c in docs.columns], again).select(*[F.col(f"`{c}`") for c in docs.columns])

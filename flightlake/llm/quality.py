@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.common import bounded_sample, fold, text_bytes, with_results
+from flightlake.llm.common import SAMPLE_BYTES, bounded_sample, fold, text_bytes, unused, with_results
 from flightlake.llm.optimise import Adam, sigmoid
 
 #: Bytes in a passage, at most.
@@ -115,7 +115,7 @@ def scores(weights: dict[str, np.ndarray], features: np.ndarray, counts: np.ndar
 def fitted(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, per_label: int, id_column: str, text_column: str, label_column: str) -> dict[str, np.ndarray] | None:
     """Weights learned from about ``per_label`` texts of each label outside the held-out fold; none without both labels."""
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1)").where(fold("id", folds) != held_out)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text <> ''")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text <> ''").where(F.octet_length("text") <= SAMPLE_BYTES)
     sample = sorted((r.text, r.label) for r in rows.join(F.broadcast(bounded_sample(marks, "label", "id", per_label)), "id").select("text", "label").collect())
     marked = np.array([y for _, y in sample], np.float32)
     if len(set(marked.tolist())) < 2:
@@ -146,4 +146,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
 def keep_good(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, per_label: int = 2000, threshold: float = 0.7, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> DataFrame:
     """The rows of ``docs`` whose texts score at least ``threshold``; all of them if there was nothing to learn from."""
     weights = fitted(docs, labels, folds, held_out, per_label, id_column, text_column, label_column)
-    return docs if weights is None else with_results(docs, text_column, "quality_score_ double", scorer(weights), 1 << 20).where(F.col("quality_score_") >= threshold).select(*docs.columns)
+    if weights is None:
+        return docs
+    score = unused("score", docs)
+    return with_results(docs, text_column, f"{score} double", scorer(weights), 1 << 20).where(F.col(score) >= threshold).select(*docs.columns)

@@ -190,28 +190,42 @@ def beside(vectors: np.ndarray, least: float, count: int, rng: np.random.Generat
     return (cosine * near + np.sqrt(1 - cosine**2) * aside).astype(near.dtype)
 
 
-def audited(graph: Graph, queries: np.ndarray, least: float, recall: float, own: bool = False, beam: int = 16, asked: int = 256, seed: int = 9) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``within``, with a beam doubled until ``asked`` queries find, on average, the share ``recall`` of their links.
+def linked_queries(graph: Graph, queries: np.ndarray, least: float, own: bool, wanted: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``wanted`` random queries that link to something, or all there are, with their true links."""
+    order, kept, links = rng.permutation(len(queries)), [], []
+    for at in range(0, len(order), BATCH):
+        part = order[at : at + BATCH]
+        near = queries[part] @ graph.vectors.T >= least
+        if own:
+            near[np.arange(len(part)), part] = False
+        kept.append(part[near.any(1)])
+        links.append(near[near.any(1)])
+        if sum(map(len, kept)) >= wanted:
+            break
+    return queries[np.concatenate(kept)], np.concatenate(links)
+
 
-    Random queries that link to something are asked, and as many made-up ones as
-    are missing.  Each counts alike, so large groups don't hide lost single pairs.
-    With ``own``, the queries are the graph's vectors, and finding itself is no link.
+def audited(graph: Graph, queries: np.ndarray, least: float, recall: float, own: bool = False, beam: int = 16, asked: int = 128, seed: int = 9) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``within``, with a beam doubled until queries find, on average, the share ``recall`` of their links.
+
+    Two samples must each reach it: queries that do link to something, sought
+    until there are enough, and made-up ones just near enough to a node.  Each
+    query counts alike, so large groups don't hide lost single pairs.  With
+    ``own``, the queries are the graph's vectors, and finding itself is no link.
     """
     rng = np.random.default_rng(seed)
-    sample = rng.permutation(len(queries))[:asked]
-    near = queries[sample] @ graph.vectors.T >= least
-    if own:
-        near[np.arange(len(sample)), sample] = False
-    linked = near.any(1)
-    made = beside(graph.vectors, least, asked - int(linked.sum()), rng)
-    tests, truth = np.concatenate([queries[sample[linked]], made]), np.concatenate([near[linked], made @ graph.vectors.T >= least])
-
-    def found(beam: int) -> float:
+    real = linked_queries(graph, queries, least, own, asked, rng)
+    made = beside(graph.vectors, least, asked, rng)
+
+    def found(beam: int, tests: np.ndarray, truth: np.ndarray) -> float:
+        if not len(tests):
+            return 1.0
         hits = np.zeros(len(tests))
         for query, nodes in within(graph, tests, least, beam):
             hits[query[0]] = truth[query[0], nodes].sum()
         return float((hits / np.maximum(truth.sum(1), 1)).mean())
 
-    while beam < len(graph.vectors) and found(beam) < recall:
+    samples = [real, (made, made @ graph.vectors.T >= least)]
+    while beam < len(graph.vectors) and any(found(beam, *sample) < recall for sample in samples):
         beam *= 2
     return within(graph, queries, least, min(beam, len(graph.vectors)))

@@ -4,8 +4,8 @@ Words become symbols: insult, threat, target, negation, reported speech, or
 nothing.  Insults are word stems with weights learned from labelled texts; the
 other classes are short word lists.  Small transducers follow what surrounds an
 insult in its clause: is it aimed at someone, negated, or only reported?  Their
-composition reads each clause once and marks every insult and threat with the
-answers.  A document's score weighs the marks of all its clauses.
+composition reads each clause once and gives it a score when it ends.  The score
+of a document is made of those of its clauses alone.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.common import bounded_sample, fold, with_results
+from flightlake.llm.common import SAMPLE_BYTES, bounded_sample, fold, with_results
 from flightlake.llm.optimise import Adam, sigmoid
 
 #: Words that set the scene of a clause, in English, German, French and Spanish.
@@ -32,7 +32,7 @@ SCENES = {
 }
 SYMBOLS = ["insult", *SCENES, "end"]
 #: The words and clause ends in a piece of text without white space.
-WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|[.;:!?]")
+WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|[.;!?]")
 LETTERS = re.compile(r"[^\W\d_]{3,}")
 STEM = range(3, 11)
 KEPT_WORDS = 200_000
@@ -59,7 +59,11 @@ def compose(machines: list[Machine]) -> dict[tuple[int, str], tuple[int, int]]:
     return table
 
 
-GRAMMAR = compose([marker("target"), marker("negation"), marker("report")])
+GRAMMAR = compose([marker("negation"), marker("report"), marker("target")])
+#: What a match in a clause counts: more if the clause has a target on either side of it, little after a negation or a report.
+UNAIMED, NEGATED, REPORTED = 0.5, 0.05, 0.15
+#: The weight of a match by the marks of negation and report.
+PATHS = [(NEGATED if marks & 1 else 1.0) * (REPORTED if marks & 2 else 1.0) for marks in range(8)]
 
 
 class Lexicon(dict):
@@ -75,11 +79,11 @@ class Lexicon(dict):
         for whole in WORD.findall(token):
             for word in (whole,) if whole in self.scenes else whole.split("'"):
                 weight = max((self.stems.get(word[:n], 0.0) for n in STEM if n <= len(word)), default=0.0)
-                if weight:
+                if weight and self.scenes.get(word, "threat") == "threat":  # whom or what is spoken of is no insult
                     symbols.append(("insult", weight))
                 elif word in self.scenes:
                     symbols.append((self.scenes[word], 1.0))
-                elif word in ".;:!?":
+                elif word in ".;!?":
                     symbols.append(("end", 0.0))
         found = tuple(symbols)
         if len(token) <= KEPT_LENGTH:
@@ -89,18 +93,25 @@ class Lexicon(dict):
         return found
 
 
-def clause_marks(text: str, lexicon: Lexicon) -> np.ndarray:
-    """Summed weights of the insults with each of the 8 combinations of marks, then of the threats."""
-    out = np.zeros(16)
-    state = 0
-    words = [found for token in text.lower().split() if (found := lexicon[token])]
-    for found in words:
+def clause_scores(text: str, lexicon: Lexicon) -> list[tuple[float, float]]:
+    """For each clause that matches, the score of its insults and that of its threats.
+
+    Insults need no target but count double with one; threats count only with one.
+    """
+    out = []
+    state, insults, threats = 0, 0.0, 0.0
+    for found in [*(found for token in text.lower().split() if (found := lexicon[token])), (("end", 0.0),)]:
         for symbol, weight in found:
+            if symbol == "end" and (insults or threats):
+                aimed = bool(state & 4)  # the machine of targets is still in the state that any target left it in
+                if insults or aimed:
+                    out.append((insults * (1.0 if aimed else UNAIMED), threats * aimed))
+                insults, threats = 0.0, 0.0
             state, marks = GRAMMAR[state, symbol]
             if symbol == "insult":
-                out[marks] += weight
+                insults += weight * PATHS[marks]
             elif symbol == "threat":
-                out[8 + marks] += 1
+                threats += PATHS[marks]
     return out
 
 
@@ -130,10 +141,15 @@ def learn_stems(texts: list[str], labels: list[int]) -> dict[str, float]:
     return {s: w for s, w in strong.items() if all(w > strong.get(s[:n], -9) + 1 for n in STEM if n < len(s))}
 
 
-def features(marks: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """What the score is made of: logs of all marks, and of all insults together and per word."""
-    insults = marks[:, :8].sum(1)
-    return np.column_stack([np.ones(len(marks)), np.log1p(marks), np.log1p(insults), np.minimum(insults / np.maximum(words, 1), 1) * 10])
+def features(texts: list[str], lexicon: Lexicon) -> np.ndarray:
+    """What the score of a document is made of: the scores of its clauses together, the highest, their share of the words, and threats."""
+    rows = []
+    for text in texts:
+        found = clause_scores(text, lexicon)
+        total, threats = sum(s for s, _ in found), sum(t for _, t in found)
+        words = len(text.split()) if found else 1
+        rows.append((1.0, np.log1p(total), np.log1p(max((s for s, _ in found), default=0.0)), 10 * min(total / words, 1.0), np.log1p(threats)))
+    return np.array(rows).reshape(-1, 5)
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, steps: int = 800) -> np.ndarray:
@@ -155,13 +171,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), (fold(id_column, folds) == held_out).alias("held_out"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1)").where(fold("id", folds) != held_out)
-    sample = sorted((r.text, r.label) for r in rows.join(F.broadcast(bounded_sample(marks, "label", "id", per_label)), "id").select("text", "label").distinct().collect())
+    sample = sorted((r.text, r.label) for r in rows.where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(bounded_sample(marks, "label", "id", per_label)), "id").select("text", "label").distinct().collect())
     texts, given = [t for t, _ in sample], np.array([y for _, y in sample], float)
     stems, weights = {}, None
     if 0 < given.sum() < len(given):
         stems = learn_stems(texts, [int(y) for y in given])
         lexicon = Lexicon(stems)
-        weights = fit(features(np.array([clause_marks(t, lexicon) for t in texts]), np.array([t.count(" ") + 1 for t in texts])), given)
+        weights = fit(features(texts, lexicon), given)
 
     lexicons: list[Lexicon] = []  # one in each task, which learns words as they come
 
@@ -170,9 +186,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
             return [pa.array(np.zeros(len(column)))]
         if not lexicons:
             lexicons.append(Lexicon(stems))
-        held = column.to_pylist()
-        marks = np.array([clause_marks(t, lexicons[0]) for t in held])
-        return [pa.array(sigmoid(features(marks, np.array([t.count(" ") + 1 for t in held])) @ weights))]
+        return [pa.array(sigmoid(features(column.to_pylist(), lexicons[0]) @ weights))]
 
     found = with_results(rows, "text", "score double", work, drop_text=True)
     return found.select(F.col("id").alias(id_column), "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -177,3 +177,34 @@ def test_embedding_links_against_brute_force(spark):
     assert np.mean([found[i].component_id == roots.get(i, i) for i in ids.tolist()]) > 0.99
     assert all(found[i].n_links == 0 and found[i].kept for i in (0, 1002, 1003, 1004, 1005, 1006))
     assert found[1000].component_id == found[1001].component_id == found[1].component_id
+
+
+def test_mixed_documents_keep_their_columns_and_tell_equal_ids_apart(spark):
+    rows = [(i, "w " * 10, "a" if i % 2 else "b", 1, "x", None) for i in range(40)] + [(1, "w " * 10, "b", 2, "y", 0.5), (None, None, None, 3, "z", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, mixed string, again double")
+    taken = {(r.doc_id, r.source): round(r.taken / r.size) for r in mixing.mix_sources(docs).collect() if r["size"]}
+    found = mixing.mixed_documents(docs)
+    assert found.columns == docs.columns
+    assert Counter((r.doc_id, r.source) for r in found.collect()) == Counter({k: n for k, n in taken.items() if n})
+
+
+def test_a_null_id_changes_no_other_vector(spark):
+    near, far = [1.0, 0.0, 0.01], [0.0, 1.0, 0.0]
+    rows = [(2**60 + 1, near, 1), (2**60 + 3, [1.0, 0.0, 0.02], 1), (2**60 + 5, far, 1)]
+    schema = "vec_id long, embedding array<double>, label int"
+    found = lambda more: {tuple(r) for r in embedding_dedup.link_embeddings(spark.createDataFrame(rows + more, schema)).collect() if r.vec_id is not None}
+    alone = found([])
+    assert alone == found([(None, [5.0, 1.0, 1.0], 1), (None, near, 1)])
+    assert sum(r[1] for r in alone) == 2
+
+
+def test_audit_finds_links_of_a_damaged_graph():
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((1500, 24)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = small_world.build(vectors)
+    graph.layers[0] = np.where(rng.random(graph.layers[0].shape) < 0.8, -1, graph.layers[0])
+    queries = small_world.beside(vectors, 0.93, 40, rng)
+    truth = {(int(a), int(b)) for a, b in zip(*np.nonzero(queries @ vectors.T >= 0.93))}
+    found = {(int(a), int(b)) for asked, nodes in small_world.audited(graph, queries, 0.93, 0.98) for a, b in zip(asked, nodes)}
+    assert len(found & truth) >= 0.95 * len(truth)

@@ -92,17 +92,37 @@ def test_toxicity_learns_stems_and_marks_clauses(spark):
     held = [r for r in found if r.held_out and r.doc_id < 900]
     assert len(found) == 402 and len(held) > 40
     assert np.mean([r.predicted == int(r.doc_id % 4 == 0) for r in held]) > 0.97
-    lexicon = toxicity.Lexicon({"gro": 2.0})
-    plain, negated, reported = (toxicity.clause_marks(t, lexicon).argmax() for t in ("A grolf.", "Not a grolf.", "He said. She said a grolf."))
-    assert (plain, negated, reported) == (0, 2, 4)
+
+
+def test_toxicity_scores_clauses():
+    lexicon = toxicity.Lexicon({"gro": 2.0})  # "grolf" is an insult invented for the test
+    score = lambda text: sum(insult for insult, _ in toxicity.clause_scores(text, lexicon))
+    assert score("You are a grolf.") == score("A grolf, that is what you are.") == 2.0
+    assert score("A grolf.") == score("You came. A grolf!") == 1.0
+    assert 0 < score("You are not a grolf.") < score("He said: you are a grolf.") < 0.5
+    assert toxicity.clause_scores("I will hurt you. They will not burn it", lexicon) == [(0.0, 1.0), (0.0, toxicity.NEGATED)]
+    assert toxicity.clause_scores("To burn wood. Or not", lexicon) == toxicity.clause_scores("", lexicon) == []
+
+
+def test_aimed_insults_score_above_negated_and_reported_ones(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i, text in enumerate(texts_of("aa", 600, rng)):
+        rows.append((i, text + (". You are a grolfing." if i % 3 == 0 else ". You are a friend."), int(i % 3 == 0)))
+    asked = ["You are a grolfing.", "You are not a grolfing.", "He said: you are a grolfing."]
+    rows += [(5000 + i, texts_of("aa", 1, np.random.default_rng(9))[0] + ". " + t, None) for i, t in enumerate(asked)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(df, df.select("doc_id", "toxic")).collect()}
+    assert found[5000].predicted == 1 and found[5001].predicted == found[5002].predicted == 0
+    assert found[5000].score > max(found[5001].score, found[5002].score) + 0.3
 
 
 def test_toxicity_reads_every_word_between_spaces():
     lexicon = toxicity.Lexicon({"gro": 2.0})  # "grolf" is an insult invented for the test
     for text in ("total/grolf", "end.Grolf", "_grolf_", "l'grolf", "(a)grolf"):
-        assert toxicity.clause_marks(text, lexicon)[0] == 2, text
-    assert toxicity.clause_marks("you,grolf", lexicon)[1] == 2
-    assert toxicity.clause_marks("isn't,grolf", lexicon)[2] == 2
+        assert toxicity.clause_scores(text, lexicon) == [(1.0, 0.0)], text
+    assert toxicity.clause_scores("you,grolf", lexicon) == [(2.0, 0.0)]
+    assert toxicity.clause_scores("isn't,grolf", lexicon) == [(toxicity.NEGATED, 0.0)]
 
 
 def test_tokens_equal_the_tokenizers_library(spark, tmp_path):
@@ -132,6 +152,14 @@ def test_scripts_that_compare_do_not_hide_the_article():
     assert [text for _, text in blocks] == ["A title", "One two, three four five six seven eight.", "Second block, with more words in it.", "Last"]
 
 
+@pytest.mark.parametrize("fault", ['<a href="/x"">linked</a>', "<img alt=Bob's src=x>", "<button>Go", "<select><option>one", "<noscript>", "<a title='x' 'y' b=\"\" \">linked</a>"])
+def test_faulty_tags_neither_show_nor_hide_text(fault):
+    texts = ["One two, three four five six seven eight.", "The second block isn't short, it has more words.", "It's the last block, which ends the page."]
+    page = f"<body><article><p>{texts[0]}</p>{fault}<p>{texts[1]}</p><p>{texts[2]}</p></article></body>"
+    text = html_text.main_texts([page], html_text.trained())[0]
+    assert all(t in text for t in texts) and not set("<>=") & set(text)
+
+
 def test_page_text_of_unseen_layouts():
     forest, rng = html_text.trained(), np.random.default_rng(77)
     right = total = 0
