@@ -7,8 +7,10 @@ a failure arc to the state with one character less for those that did not.
 
 Every state that training has seen is kept, however rare, so the automaton grows
 with the corpus and lies in tables instead of in memory.  Documents are handled
-in parts: each part sends every distinct n-gram once, and gets back the logarithm
-of the path that the automaton takes for it.
+in parts: each part sends every distinct n-gram once, and gets back the arcs that
+the automaton has for it.  They make up the piece of the automaton that the part
+needs.  Every text is then read once from left to right: the state is carried
+from character to character, and the logarithms of all arcs on the way are added.
 
 Beside it stands a plain base: each word's own frequency.  Counts of words are
 exact and never gathered in one place either: each block of documents sends its
@@ -24,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -39,6 +41,13 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = 10  # white space is never part of a token, so a line feed is free to end a text
 #: Text whose n-grams are looked up together.
 PART_BYTES = 32 << 20
+#: An arc's code is what its state has read and the arc's own character, with their number from this bit on.
+SIZE_BIT = 48
+#: Set in the code of a failure arc, which holds only what its state has read.
+FAILS = 1 << 52
+#: The key of a state's failure arc, beside those of its characters.
+FAILURE = 256
+ARCS = "array<struct<code: bigint, log: double>>"
 
 
 def written_once(df: DataFrame, label: str) -> DataFrame:
@@ -93,12 +102,16 @@ def merged_counts(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
 
 
 def path_logs(grams: DataFrame) -> DataFrame:
-    """``gram`` and ``log``, the log10 probability of its last character after the others, from counts ``n`` of training.
+    """The automaton's path for the last character of each ``gram`` after the others, from counts ``n`` of training.
+
+    ``log`` is the log10 probability of the path.  Where training has not seen
+    the n-gram (a count of 0), ``arcs`` lists the path: the failure arcs taken, and
+    the arc of the first state that knows the character, if any does.  Otherwise
+    it is null, since the path is the n-gram's own arc.
 
     At full size an arc weighs as often as it was seen.  Below, it weighs as
     many characters as were seen before it (Kneser-Ney), since shorter states
-    are asked only about what the longer ones have not seen.  N-grams that
-    training has not seen have a count of 0 and take the failure arcs.
+    are asked only about what the longer ones have not seen.
     """
     ending = lambda size: F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1).cast("long"))
     levels = [written_once(grams.groupBy("gram").agg(F.sum("n").alias("weight")), "arcs")]
@@ -109,24 +122,76 @@ def path_logs(grams: DataFrame) -> DataFrame:
     taken = F.when(weight > 2, DISCOUNTS[2]).when(weight == 2, DISCOUNTS[1]).when(weight == 1, DISCOUNTS[0]).otherwise(0.0)
     chances = None
     for size, arcs in enumerate(reversed(levels), 1):
-        arcs = arcs.withColumn("less", taken).select("gram", ending(size - 1).alias("shorter"), (weight - less).alias("own"), F.sum(less).over(state).alias("failing"), F.sum(weight).over(state).alias("held"))
+        arcs = arcs.withColumn("less", taken).select("gram", "weight", ending(size - 1).alias("shorter"), (weight - less).alias("own"), F.sum(less).over(state).alias("failing"), F.sum(weight).over(state).alias("held"))
         if chances is None:
-            arcs = arcs.withColumn("back", F.lit(1 / 256))
+            arcs = arcs.withColumn("back", F.lit(1 / 256)).withColumn("rest", F.array().cast(ARCS))
         else:
-            arcs = arcs.join(chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("back")), "shorter")
-        chances = arcs.select("gram", F.when(F.col("held") > 0, (F.col("own") + F.col("failing") * F.col("back")) / F.col("held")).otherwise(F.col("back")).alias("chance"))
-    return chances.select("gram", F.log10("chance").alias("log"))
+            back = chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("back"), own_arc(size - 1).alias("rest"))
+            arcs = arcs.join(back, "shorter")
+        failure = F.struct((F.shiftright("gram", 8) + F.lit(FAILS | size - 1 << SIZE_BIT)).alias("code"), F.log10(F.col("failing") / F.col("held")).alias("log"))
+        chances = arcs.select(
+            "gram",
+            F.when(F.col("held") > 0, (F.col("own") + F.col("failing") * F.col("back")) / F.col("held")).otherwise(F.col("back")).alias("chance"),
+            F.when(weight > 0, None).when(F.col("held") > 0, F.concat(F.array(failure), "rest")).otherwise(F.col("rest")).alias("arcs"),
+        )
+    return chances.select("gram", F.log10("chance").alias("log"), "arcs")
+
+
+def own_arc(size: int) -> Column:
+    """``arcs`` of an n-gram of ``size`` characters, or where it is null, the n-gram's own arc with its ``chance``."""
+    return F.coalesce("arcs", F.array(F.struct((F.col("gram") + F.lit(size << SIZE_BIT)).alias("code"), F.log10("chance").alias("log"))))
 
 
-def _read(key: tuple, logs: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+def automaton(codes: np.ndarray, logs: np.ndarray) -> tuple[list[dict[int, tuple[float, int]]], int]:
+    """The states that some arcs connect, and the number of the one that texts start in.
+
+    A state maps each character it knows to the arc's log10 weight and the next
+    state, which stands for the most characters just read that any state stands
+    for.  ``FAILURE`` maps to the state with one character less.  The last state has
+    read nothing that helps and knows all characters.
+    """
+    codes, first = np.unique(codes, return_index=True)
+    size, fails, read = codes >> SIZE_BIT & 15, codes >= FAILS, codes & (1 << SIZE_BIT) - 1
+    ending = lambda size: read & (1 << 8 * size) - 1 | size << SIZE_BIT
+    owners, owner = np.unique(np.where(fails, read | size << SIZE_BIT, read >> 8 | size - 1 << SIZE_BIT), return_inverse=True)
+    if not len(owners) or owners[0]:
+        owners, owner = np.append(0, owners), owner + 1  # the state that has read nothing
+    target = np.searchsorted(owners, ending(np.where(fails, size - 1, np.minimum(size, ORDER - 1))))
+    unknowing = len(owners)
+    states: list[dict[int, tuple[float, int]]] = [{} for _ in range(unknowing)]
+    states[0][FAILURE] = 0.0, unknowing
+    states.append({char: (float(np.log10(1 / 256)), 0) for char in range(256)})
+    target[fails & (size == 0)] = unknowing
+    for at, key, log, to in zip(owner.tolist(), np.where(fails, FAILURE, read & 255).tolist(), logs[first].tolist(), target.tolist()):
+        states[at][key] = log, to
+    start = int.from_bytes(bytes([END]) * (ORDER - 1)) | ORDER - 1 << SIZE_BIT
+    at = int(np.searchsorted(owners, start))
+    return states, at if at < len(owners) and owners[at] == start else 0
+
+
+def walk(text: bytes, states: list[dict[int, tuple[float, int]]], at: int) -> float:
+    """The log10 probability of ``text``, read from state ``at`` on."""
+    total = 0.0
+    for char in text:
+        arcs = states[at]
+        while char not in arcs:
+            log, at = arcs[FAILURE]
+            total += log
+            arcs = states[at]
+        log, at = arcs[char]
+        total += log
+    return total
+
+
+def _read(key: tuple, arcs: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
     """The score of each document of a part."""
-    logs = logs.sort_values("gram")
-    known, log, out = logs["gram"].to_numpy(), logs["log"].to_numpy(), []
+    states, start = automaton(arcs["code"].to_numpy(), arcs["log"].to_numpy())
+    out = []
     for block, stream, at in zip(held["block"], held["stream"], held["at"]):
-        at = np.frombuffer(at, np.int64)
-        grams, starts, docs = gram_uses(np.frombuffer(pa.decompress(stream, int(at[-1]), "zstd"), np.uint8), at)
-        each = np.repeat(log[np.searchsorted(known, grams)], np.diff(np.append(starts, len(docs))))
-        out.append(pd.DataFrame({"block": block, "place": np.arange(len(at) - 1, dtype=np.int32), "score": np.bincount(docs, each, len(at) - 1)}))
+        at = np.frombuffer(at, np.int64).tolist()
+        stream = pa.decompress(stream, at[-1], "zstd", asbytes=True)
+        scores = [walk(stream[a + ORDER - 1 : b], states, start) for a, b in zip(at, at[1:])]
+        out.append(pd.DataFrame({"block": block, "place": np.arange(len(scores), dtype=np.int32), "score": scores}))
     return pd.concat(out)
 
 
@@ -218,9 +283,10 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, id_column: s
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), (fold(id_column, folds) == held_out).alias("held_out"))
     found = written(blocks(rows), "blocks")
     grams = found.where("gram is not null").select("part", "gram", "n")
-    logs = grams.select("part", "gram").join(path_logs(grams), "gram")
+    paths = path_logs(grams).withColumn("arcs", F.coalesce("arcs", F.array(F.struct((F.col("gram") + F.lit(ORDER << SIZE_BIT)).alias("code"), "log"))))
+    arcs = grams.select("part", "gram").join(paths, "gram").select("part", F.inline("arcs"))
     streamed = found.where("stream is not null").select(F.col("part").alias("of_part"), "block", "stream", "at")
-    scores = logs.groupBy("part").cogroup(streamed.groupBy("of_part")).applyInPandas(_read, "block long, place int, score double")
+    scores = arcs.groupBy("part").cogroup(streamed.groupBy("of_part")).applyInPandas(_read, "block long, place int, score double")
     of_word = Window.partitionBy("word")
     words = found.where("word is not null").select("block", "word", F.sum("n").over(of_word).alias("corpus"), (F.min("block").over(of_word) == F.col("block")).alias("is_first"))
     postings = found.where("postings is not null").select("block", "postings", "times", "uses")

@@ -131,7 +131,7 @@ def test_scores_use_rare_contexts_in_a_large_corpus(spark, monkeypatch):
     monkeypatch.setattr(lm_score, "PART_BYTES", 1 << 16)
     rng = np.random.default_rng(6)
     common = [" ".join(rng.choice(["stone", "rain", "wind", "sand"], 500)) for _ in range(600)]
-    texts = common + ["quixotry vexes"] * 2 + ["quixotry", "", None]
+    texts = common + ["quixotry vexes"] * 2 + ["quixotry", "", None] + [f"xstoneq {chr(945 + i)}rain windvex{i} sandston" for i in range(12)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = {r.doc_id: r for r in lm_score.score_texts(docs).collect()}
     assert len(found) == len(texts)
