@@ -142,8 +142,8 @@ def own_arc(size: int) -> Column:
     return F.coalesce("arcs", F.array(F.struct((F.col("gram") + F.lit(size << SIZE_BIT)).alias("code"), F.log10("chance").alias("log"))))
 
 
-def automaton(codes: np.ndarray, logs: np.ndarray) -> tuple[list[dict[int, tuple[float, int]]], int]:
-    """The states that some arcs connect, and the number of the one that texts start in.
+def automaton(codes: np.ndarray, logs: np.ndarray) -> tuple[list[dict], dict]:
+    """The states that some arcs connect, and the one that texts start in.
 
     A state maps each character it knows to the arc's log10 weight and the next
     state, which stands for the most characters just read that any state stands
@@ -158,27 +158,25 @@ def automaton(codes: np.ndarray, logs: np.ndarray) -> tuple[list[dict[int, tuple
         owners, owner = np.append(0, owners), owner + 1  # the state that has read nothing
     target = np.searchsorted(owners, ending(np.where(fails, size - 1, np.minimum(size, ORDER - 1))))
     unknowing = len(owners)
-    states: list[dict[int, tuple[float, int]]] = [{} for _ in range(unknowing)]
-    states[0][FAILURE] = 0.0, unknowing
-    states.append({char: (float(np.log10(1 / 256)), 0) for char in range(256)})
+    states: list[dict] = [{} for _ in range(unknowing + 1)]
+    states[0][FAILURE] = 0.0, states[unknowing]
+    states[unknowing].update({char: (float(np.log10(1 / 256)), states[0]) for char in range(256)})
     target[fails & (size == 0)] = unknowing
     for at, key, log, to in zip(owner.tolist(), np.where(fails, FAILURE, read & 255).tolist(), logs[first].tolist(), target.tolist()):
-        states[at][key] = log, to
+        states[at][key] = log, states[to]
     start = int.from_bytes(bytes([END]) * (ORDER - 1)) | ORDER - 1 << SIZE_BIT
     at = int(np.searchsorted(owners, start))
-    return states, at if at < len(owners) and owners[at] == start else 0
+    return states, states[at if at < len(owners) and owners[at] == start else 0]
 
 
-def walk(text: bytes, states: list[dict[int, tuple[float, int]]], at: int) -> float:
-    """The log10 probability of ``text``, read from state ``at`` on."""
+def walk(text: bytes, state: dict) -> float:
+    """The log10 probability of ``text``, read from ``state`` on."""
     total = 0.0
     for char in text:
-        arcs = states[at]
-        while char not in arcs:
-            log, at = arcs[FAILURE]
+        while char not in state:
+            log, state = state[FAILURE]
             total += log
-            arcs = states[at]
-        log, at = arcs[char]
+        log, state = state[char]
         total += log
     return total
 
@@ -190,8 +188,10 @@ def _read(key: tuple, arcs: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
     for block, stream, at in zip(held["block"], held["stream"], held["at"]):
         at = np.frombuffer(at, np.int64).tolist()
         stream = pa.decompress(stream, at[-1], "zstd", asbytes=True)
-        scores = [walk(stream[a + ORDER - 1 : b], states, start) for a, b in zip(at, at[1:])]
+        scores = [walk(stream[a + ORDER - 1 : b], start) for a, b in zip(at, at[1:])]
         out.append(pd.DataFrame({"block": block, "place": np.arange(len(scores), dtype=np.int32), "score": scores}))
+    for state in states:
+        state.clear()  # states hold each other, so their memory would be freed late
     return pd.concat(out)
 
 
