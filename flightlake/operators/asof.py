@@ -99,3 +99,24 @@ def weather_asof(
         & (F.col("_next").isNull() | (F.col("cutoff_ts") < F.col("_next")))
     )
     return left.join(intervals, cond, "left").drop("_airport", "_date", "_bucket", "_next", "_fb")
+
+
+def known_observations(weather: DataFrame) -> DataFrame:
+    """Weather as it became known: per airport and date, the newest observation delivered by each moment.
+
+    ``observation_timestamp`` is the moment from which an observation was both
+    made and delivered, ``observed_at`` its own time; the measures are those of
+    the newest observation known by then.  ``weather_asof`` over these rows, with
+    ``carry=["observed_at"]``, takes only reports that had arrived by the cutoff.
+    A window holds one airport's reports of one date.
+    """
+    usable = weather.where("airport IS NOT NULL AND observation_date IS NOT NULL AND observation_timestamp IS NOT NULL AND received_at IS NOT NULL")
+    rows = usable.withColumn("_known", F.greatest("observation_timestamp", "received_at"))
+    measures = [field for m in WEATHER_MEASURES for field in (F.col(m).isNull().alias(f"_no_{m}"), F.col(m))]
+    age = F.timestamp_diff("MICROSECOND", F.col("observation_timestamp"), F.timestamp_add("DAY", F.lit(1), F.col("observation_date").cast("timestamp_ntz")))
+    # Reports that became known at one moment are peers, so they all get the same observation.
+    until = Window.partitionBy("airport", "observation_date").orderBy("_known").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = F.min(F.struct(age.alias("_age"), *measures, F.col("observation_timestamp").alias("observed_at"))).over(until)
+    return rows.select("airport", "observation_date", F.col("_known").alias("observation_timestamp"), newest.alias("_n")).select(
+        "airport", "observation_date", "observation_timestamp", *[F.col(f"_n.{c}").alias(c) for c in (*WEATHER_MEASURES, "observed_at")]
+    )
