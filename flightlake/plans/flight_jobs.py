@@ -428,8 +428,8 @@ def refresh_flight_months(spark: SparkSession, data_dir: str, cutoff: str = REFR
     from flightlake.plans.ingest import curated_from_raw
     from flightlake.sources.lake import write_partitioned
 
-    write_partitioned(curated_from_raw(raw.filter(before)), lake, replace="all")
-    refresh_months(spark, raw, raw.filter(~before), lake, f"{out}/quarantine")
+    write_partitioned(curated_from_raw(raw.filter(before), carry=DELIVERY_COLUMNS), lake, replace="all")
+    refresh_months(spark, raw.filter(~before), lake, f"{out}/quarantine")
     return read_table(spark, lake, CURATED_SCHEMA)
 
 
