@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from flightlake.operators.preprocess import (
     fit_preprocessing,
     numeric_medians,
 )
-from flightlake.schema import MODEL_INPUTS
+from flightlake.plans import model_jobs
+from flightlake.schema import CURATED_SCHEMA, MODEL_INPUTS
 
 
 def train_frame(spark):
@@ -87,3 +90,16 @@ def test_scales_are_population_deviation(spark):
     assert abs(scales["distance"] - (sum((x - mean) ** 2 for x in filled) / 5) ** 0.5) < 1e-12
     assert scales["sched_duration_minutes"] == 1.0
     assert "month" not in scales
+
+
+def test_training_inputs_are_joined_only_once(spark, monkeypatch):
+    """Made-up flights, one an hour for ten days."""
+    rows = []
+    for n in range(240):
+        day = dt.date(2025, 3, 1) + dt.timedelta(days=n // 24)
+        rows.append((day, "AB"[n % 2], "X", "Z", n % 24 * 60, None, 90.0, float(n % 3 * 20), 0, 0, 500.0, str(n), int(n % 3 > 0), day.year, day.month))
+    monkeypatch.setattr(model_jobs, "curated_table", lambda *_: spark.createDataFrame(rows, CURATED_SCHEMA))
+    monkeypatch.setattr(model_jobs, "weather", lambda *_: None)
+    train, prep = model_jobs._fitted(spark, "made up")
+    assert "Join" not in train._jdf.queryExecution().optimizedPlan().toString()
+    assert train.columns == MODEL_INPUTS and train.count() == prep.train_rows == 6 * 24
