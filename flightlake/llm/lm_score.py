@@ -19,7 +19,11 @@ distinct words, and gets back their counts in the corpus.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
+from itertools import count as counter
 
 import numpy as np
 import pandas as pd
@@ -45,8 +49,8 @@ PART_BYTES = 32 << 20
 SIZE_BIT = 48
 #: Set in the code of a failure arc, which holds only what its state has read.
 FAILS = 1 << 52
-#: The key of a state's failure arc, beside those of its characters.
-FAILURE = 256
+#: Characters of a text that are read in one go.
+STRETCH = 1 << 13
 ARCS = "array<struct<code: bigint, log: double>>"
 
 
@@ -142,15 +146,37 @@ def own_arc(size: int) -> Column:
     return F.coalesce("arcs", F.array(F.struct((F.col("gram") + F.lit(size << SIZE_BIT)).alias("code"), F.log10("chance").alias("log"))))
 
 
-def automaton(codes: np.ndarray, logs: np.ndarray) -> tuple[list[dict], dict]:
-    """The states that some arcs connect, and the one that texts start in.
+@dataclass
+class Automaton:
+    """The states that some arcs connect, as tables; a state is its place in ``read``.
 
-    A state maps each character it knows to the arc's log10 weight and the next
-    state, which stands for the most characters just read that any state stands
-    for.  ``FAILURE`` maps to the state with one character less.  The last state has
-    read nothing that helps and knows all characters.
+    ``read`` holds what each state has read.  Arc ``i`` has the key ``arcs[i]`` (its
+    state and character), a log10 weight ``logs[i]`` and the next state ``to[i]``,
+    which stands for the most characters just read that any state stands for.
+    ``failing`` and ``fallback`` are weight and next state of each state's failure arc.
     """
+
+    read: np.ndarray
+    arcs: pd.Index
+    logs: np.ndarray
+    to: np.ndarray
+    failing: np.ndarray
+    fallback: np.ndarray
+
+    def after(self, past: np.ndarray) -> np.ndarray:
+        """The states in which texts are after ``past``, their last ORDER - 1 characters as one number."""
+        found = np.zeros(len(past), np.int64)
+        for size in range(1, ORDER):
+            code = past & (1 << 8 * size) - 1 | size << SIZE_BIT
+            at = np.minimum(np.searchsorted(self.read, code), len(self.read) - 1)
+            found = np.where(self.read[at] == code, at, found)
+        return found
+
+
+def automaton(codes: np.ndarray, logs: np.ndarray) -> Automaton:
+    """The automaton of some arcs.  Its last state has read nothing that helps and knows all characters."""
     codes, first = np.unique(codes, return_index=True)
+    logs = logs[first]
     size, fails, read = codes >> SIZE_BIT & 15, codes >= FAILS, codes & (1 << SIZE_BIT) - 1
     ending = lambda size: read & (1 << 8 * size) - 1 | size << SIZE_BIT
     owners, owner = np.unique(np.where(fails, read | size << SIZE_BIT, read >> 8 | size - 1 << SIZE_BIT), return_inverse=True)
@@ -158,41 +184,62 @@ def automaton(codes: np.ndarray, logs: np.ndarray) -> tuple[list[dict], dict]:
         owners, owner = np.append(0, owners), owner + 1  # the state that has read nothing
     target = np.searchsorted(owners, ending(np.where(fails, size - 1, np.minimum(size, ORDER - 1))))
     unknowing = len(owners)
-    states: list[dict] = [{} for _ in range(unknowing + 1)]
-    states[0][FAILURE] = 0.0, states[unknowing]
-    states[unknowing].update({char: (float(np.log10(1 / 256)), states[0]) for char in range(256)})
-    target[fails & (size == 0)] = unknowing
-    for at, key, log, to in zip(owner.tolist(), np.where(fails, FAILURE, read & 255).tolist(), logs[first].tolist(), target.tolist()):
-        states[at][key] = log, states[to]
-    start = int.from_bytes(bytes([END]) * (ORDER - 1)) | ORDER - 1 << SIZE_BIT
-    at = int(np.searchsorted(owners, start))
-    return states, states[at if at < len(owners) and owners[at] == start else 0]
-
-
-def walk(text: bytes, state: dict) -> float:
-    """The log10 probability of ``text``, read from ``state`` on."""
-    total = 0.0
-    for char in text:
-        while char not in state:
-            log, state = state[FAILURE]
-            total += log
-        log, state = state[char]
-        total += log
-    return total
+    failing, fallback = np.zeros(unknowing + 1), np.full(unknowing + 1, unknowing)
+    failing[owner[fails]] = logs[fails]
+    fallback[owner[fails]] = np.where(size[fails] == 0, unknowing, target[fails])
+    known = ~fails
+    return Automaton(
+        owners,
+        pd.Index(np.append(owner[known] << 8 | read[known] & 255, unknowing << 8 | np.arange(256))),
+        np.append(logs[known], np.full(256, np.log10(1 / 256))),
+        np.append(target[known], np.zeros(256, np.int64)),
+        failing,
+        fallback,
+    )
+
+
+def walk(stream: np.ndarray, at: np.ndarray, states: Automaton) -> np.ndarray:
+    """The log10 probability of each text, read from left to right with its state carried along.
+
+    All texts take a step at a time.  A very long one is read in stretches, each from the
+    state that the characters before it lead to.
+    """
+    begins, ends = at[:-1] + ORDER - 1, at[1:]
+    stretches = -(-(ends - begins) // STRETCH)
+    text = np.repeat(np.arange(len(begins)), stretches)
+    begin = begins[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+    length = np.minimum(ends[text] - begin, STRETCH)
+    order = np.argsort(-length, kind="stable")
+    text, begin, length = text[order], begin[order], length[order]
+    past = np.zeros(len(begin), np.int64)
+    for back in range(1, ORDER):
+        past |= stream[begin - back].astype(np.int64) << 8 * (back - 1)
+    state, total = states.after(past), np.zeros(len(begin))
+    reading = np.searchsorted(-length, -np.arange(length.max(initial=0)))
+    for step, count in enumerate(reading.tolist()):
+        char, now, sums = stream[begin[:count] + step], state[:count], total[:count]
+        arc = states.arcs.get_indexer(now << 8 | char)
+        lost = np.flatnonzero(arc < 0)
+        while len(lost):
+            sums[lost] += states.failing[now[lost]]
+            now[lost] = states.fallback[now[lost]]
+            arc[lost] = states.arcs.get_indexer(now[lost] << 8 | char[lost])
+            lost = lost[arc[lost] < 0]
+        sums += states.logs[arc]
+        now[:] = states.to[arc]
+    return np.bincount(text, total, len(begins))
 
 
 def _read(key: tuple, arcs: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
     """The score of each document of a part."""
-    states, start = automaton(arcs["code"].to_numpy(), arcs["log"].to_numpy())
-    out = []
-    for block, stream, at in zip(held["block"], held["stream"], held["at"]):
-        at = np.frombuffer(at, np.int64).tolist()
-        stream = pa.decompress(stream, at[-1], "zstd", asbytes=True)
-        scores = [walk(stream[a + ORDER - 1 : b], start) for a, b in zip(at, at[1:])]
-        out.append(pd.DataFrame({"block": block, "place": np.arange(len(scores), dtype=np.int32), "score": scores}))
-    for state in states:
-        state.clear()  # states hold each other, so their memory would be freed late
-    return pd.concat(out)
+    ends = [np.frombuffer(at, np.int64) for at in held["at"]]
+    stream = b"".join(pa.decompress(x, int(at[-1]), "zstd", asbytes=True) for x, at in zip(held["stream"], ends))
+    before = np.cumsum([0, *(at[-1] for at in ends)])
+    at = np.concatenate([[0], *(at[1:] + start for at, start in zip(ends, before))])
+    scores = walk(np.frombuffer(stream, np.uint8), at, automaton(arcs["code"].to_numpy(), arcs["log"].to_numpy()))
+    sizes = [len(at) - 1 for at in ends]
+    place = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+    return pd.DataFrame({"block": np.repeat(held["block"].to_numpy(), sizes), "place": place, "score": scores})
 
 
 def blocks(rows: DataFrame) -> DataFrame:
@@ -228,14 +275,10 @@ def blocks(rows: DataFrame) -> DataFrame:
                 stream, at = streams(words)
                 count = len(words)
                 size = np.array([len(w) + 1 for w in words], np.int64)
-                number: dict[bytes, int] = {b"": 0}  # the end
-                for w in words:
-                    for x in w:
-                        if x not in number:
-                            number[x] = len(number)
+                number: dict[bytes, int] = defaultdict(counter().__next__)
+                ids = np.fromiter(map(number.__getitem__, chain.from_iterable((*w, b"") for w in words)), np.int64, int(size.sum()))
                 hashes, rank = np.unique(np.array([xxhash.xxh64_intdigest(x) for x in number], np.uint64).view(np.int64), return_inverse=True)
-                ids = rank[np.fromiter((number[x] for w in words for x in (*w, b"")), np.int64, int(size.sum()))]
-                pairs, times = np.unique(ids << 16 | np.repeat(np.arange(count), size), return_counts=True)
+                pairs, times = np.unique(rank[ids] << 16 | np.repeat(np.arange(count), size), return_counts=True)
                 starts = np.flatnonzero(np.diff(pairs >> 16, prepend=-1))
                 learns = ~np.asarray(piece.column("held_out").to_numpy(zero_copy_only=False), bool)
                 trained = np.add.reduceat(times * learns[pairs & 65535], starts)

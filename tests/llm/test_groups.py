@@ -142,6 +142,19 @@ def test_scores_use_rare_contexts_in_a_large_corpus(spark, monkeypatch):
         assert abs(found[i].score - sum(np.log10(chances[g]) for g in grams(texts[i]))) < 1e-6
 
 
+def test_long_texts_are_read_in_stretches(monkeypatch):
+    texts = [b"rain on stone " * 40, b"stone", b""]
+    stream, at = lm_score.streams([t.split() for t in texts])
+    codes = lm_score.gram_codes(stream, at).astype(np.int64)
+    weight = {int(c): -1 - i / 7 for i, c in enumerate(np.unique(codes))}
+    states = lm_score.automaton(np.array(list(weight)) + (lm_score.ORDER << lm_score.SIZE_BIT), np.array(list(weight.values())))
+    sizes = np.diff(at) - (lm_score.ORDER - 1)
+    expected = [sum(weight[c] for c in part.tolist()) for part in np.split(codes, np.cumsum(sizes)[:-1])]
+    for stretch in (1 << 13, 50, 1):
+        monkeypatch.setattr(lm_score, "STRETCH", stretch)
+        assert np.allclose(lm_score.walk(stream, at, states), expected)
+
+
 def test_rare_links_between_shards_are_audited():
     rng = np.random.default_rng(8)
     unit = lambda x: (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
