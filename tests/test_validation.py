@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.operators.counts import ingest_counts
-from flightlake.operators.dedup import curated_flights
-from flightlake.operators.validate import REASON, accepted_lines, tag_lines
+from flightlake.operators.dedup import VALUE_COLUMNS, curated_flights, survivor_groups
+from flightlake.operators.validate import REASON, accepted_lines, line_values, tag_lines
 from flightlake.plans import ingest
 from flightlake.plans.ingest import BalanceError, run_ingest, with_delivery_columns
 from flightlake.sources.lake import NULL_MARK, read_csv
@@ -108,3 +108,10 @@ def test_failed_check_leaves_the_lake_and_is_logged(spark, tmp_path, monkeypatch
     assert [r.origin for r in spark.read.parquet(done.curated_path).collect()] == ["GEG"]
     failed = log.table().filter("status = 'failed'").first()
     assert failed.rows_read is None and len(failed.error_summary) <= 500
+
+
+def test_survivors_carry_each_value_once(spark):
+    groups = survivor_groups(line_values(tag_lines(lines(spark, {}, {"arr_delay": "1"})), ["load_id", "loaded_at"]))
+    held = groups.schema["_s"].dataType.fieldNames()
+    assert len(held) == 2 + 2 * len(VALUE_COLUMNS)
+    assert groups.count() == 1
