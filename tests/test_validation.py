@@ -110,6 +110,12 @@ def test_failed_check_leaves_the_lake_and_is_logged(spark, tmp_path, monkeypatch
     assert failed.rows_read is None and len(failed.error_summary) <= 500
 
 
+def test_parsers_are_compiled(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    tag_lines(lines(spark, {}))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_survivors_carry_each_value_once(spark):
     groups = survivor_groups(line_values(tag_lines(lines(spark, {}, {"arr_delay": "1"})), ["load_id", "loaded_at"]))
     held = groups.schema["_s"].dataType.fieldNames()
